@@ -89,7 +89,8 @@ def nearest_sensor(store_clean: DataFrame, sensor_clean: DataFrame, ties: DataFr
 def attach_sensor(lines: DataFrame, nearest: DataFrame) -> DataFrame:
     """Left join of sale lines to the store's nearest sensor (one row per store)."""
     n = nearest.select("store_id", "sensor_id", "sensor_name", "distance_km")
-    return left_join_nonnull(lines, n, ["store_id"])
+    joined = left_join_nonnull(lines, n, ["store_id"])
+    return joined.select(*lines.columns, "sensor_id", "sensor_name", "distance_km")
 
 
 def sales_weather(lines_with_sensor: DataFrame, rain: DataFrame) -> DataFrame:
