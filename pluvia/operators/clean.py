@@ -44,9 +44,11 @@ def stores_without_coordinates(stores: DataFrame) -> DataFrame:
 def sensor_clean(sensor_sites: DataFrame) -> DataFrame:
     """Sensor registration documents whose location parses; ``_id`` kept only as doc_id.
 
-    A moved sensor keeps both documents, each with its own point.
+    A moved sensor keeps both documents, each with its own point.  A
+    snapshot already stripped of ``_id`` gives a NULL doc_id.
     """
-    docs = sensor_sites.select(F.col("_id").alias("doc_id"), "id", "name", "location", "region_id")
+    doc_id = F.col("_id") if "_id" in sensor_sites.columns else F.lit(None).cast("string")
+    docs = sensor_sites.select(doc_id.alias("doc_id"), "id", "name", "location", "region_id")
     return parse_coordinates(docs)
 
 

@@ -76,14 +76,14 @@ def nearest_sensor_all_ties(store_clean: DataFrame, sensor_clean: DataFrame) ->
     sensor_doc_id and min_distance_km for audits.
     """
     cand = nearest_candidates(store_points(store_clean), sensor_points(sensor_clean))
-    return pick_lowest(cand, ["store_id", "sensor_id"], ["sensor_doc_id"])
+    return pick_lowest(cand, ["store_id", "sensor_id"], ["sensor_doc_id", "s_lat", "s_lon", "sensor_name"])
 
 
 def nearest_sensor(store_clean: DataFrame, sensor_clean: DataFrame, ties: DataFrame | None = None) -> DataFrame:
     """One sensor per store: the nearest, ties broken by lowest sensor id then document id."""
     if ties is None:
         ties = nearest_sensor_all_ties(store_clean, sensor_clean)
-    return pick_lowest(ties, ["store_id"], ["sensor_id", "sensor_doc_id"])
+    return pick_lowest(ties, ["store_id"], ["sensor_id", "sensor_doc_id", "s_lat", "s_lon", "sensor_name"])
 
 
 def attach_sensor(lines: DataFrame, nearest: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from pluvia.sources.layers import table_replace
 PREDICTION_COLUMNS = (
     "store_id", "day", "rain_avg", "rain_max", "weekday", "month", "actual", "predicted", "channel_id", "is_test",
 )
-MODEL_INPUTS = ("receipts", "ticket_lines", "stores", "sensor_sites", "reading_docs", "market_regions")
 _FIT_CACHE: dict[tuple, tuple] = {}
 
 
@@ -32,19 +31,17 @@ def holdout_split(spark: SparkSession, root: str) -> DataFrame:
     return m.holdout_split(model_features(spark, root)).select("store_id", "day", "channel_id", "is_test")
 
 
-def _scored_rows(spark: SparkSession, root: str, params: m.ForestParams = m.ForestParams()):
-    """(model, rows with features, training columns and is_test), fitted once per session and sources.
+def fit_and_score_rows(spark: SparkSession, fact: DataFrame, params: m.ForestParams = m.ForestParams()):
+    """(model, rows with features, training columns and is_test) for a sales fact.
 
-    The rows are checkpointed in a fixed hash partitioning and order, so the
-    seeded forest sees the same input every time it is fitted.
+    Fitted once per session and fact input files.  The rows are
+    checkpointed in a fixed hash partitioning and order, so the seeded
+    forest sees the same input every time it is fitted.
     """
-    b = SourceBuild(spark, root)
-    key = (spark.sparkContext.applicationId, root, params) + tuple(
-        _fingerprint(getattr(b.src, t)) for t in MODEL_INPUTS
-    )
+    key = (spark.sparkContext.applicationId, params, _fingerprint(fact))
     if key not in _FIT_CACHE:
         ensure_checkpoint_dir(spark)
-        ts = m.training_set(b.fact_sales)
+        ts = m.training_set(fact)
         feats = m.holdout_split(m.model_features(ts))
         rows = feats.join(ts.select("store_id", "day", "channel_id", "rain_avg", "rain_max", "weekday", "month"),
                           ["store_id", "day", "channel_id"])
@@ -56,21 +53,33 @@ def _scored_rows(spark: SparkSession, root: str, params: m.ForestParams = m.Fore
     return _FIT_CACHE[key]
 
 
-def forest_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Gold predictions: the forest fitted on training rows scores every row; written to Gold."""
-    model, rows = _scored_rows(spark, root)
-    scored = m.predict(model, rows).select(
+def _scored_rows(spark: SparkSession, root: str, params: m.ForestParams = m.ForestParams()):
+    return fit_and_score_rows(spark, SourceBuild(spark, root).fact_sales, params)
+
+
+def score_all_rows(model, rows: DataFrame) -> DataFrame:
+    """Prediction rows (training and test) in the Gold predictions layout."""
+    return m.predict(model, rows).select(
         "store_id", "day", "rain_avg", "rain_max", "weekday", "month", F.col("label").alias("actual"),
         "predicted", "channel_id", "is_test",
     )
-    return table_replace(scored, lake_for(spark, root).gold("predictions"))
+
+
+def held_out_metrics(model, rows: DataFrame) -> DataFrame:
+    scored = m.predict(model, rows.where("is_test")).withColumnRenamed("label", "actual")
+    return m.regression_metrics(scored)
+
+
+def forest_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Gold predictions: the forest fitted on training rows scores every row; written to Gold."""
+    model, rows = _scored_rows(spark, root)
+    return table_replace(score_all_rows(model, rows), lake_for(spark, root).gold("predictions"))
 
 
 def holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
     """MAE and R² of the forest on the held-out rows."""
     model, rows = _scored_rows(spark, root)
-    scored = m.predict(model, rows.where("is_test")).withColumnRenamed("label", "actual")
-    return m.regression_metrics(scored)
+    return held_out_metrics(model, rows)
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
