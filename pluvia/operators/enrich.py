@@ -102,3 +102,10 @@ def sales_weather(lines_with_sensor: DataFrame, rain: DataFrame) -> DataFrame:
     """
     joined = left_join_nonnull(lines_with_sensor, rain, ["sensor_id", "day"])
     return joined.select(*SALES_WEATHER_COLUMNS)
+
+
+def sales_weather_for_receipts(
+    receipts: DataFrame, ticket_lines: DataFrame, nearest: DataFrame, rain: DataFrame
+) -> DataFrame:
+    """Silver sales rows of the given receipts (for loading receipts in increments)."""
+    return sales_weather(attach_sensor(sale_lines(receipts, ticket_lines), nearest), rain)

@@ -274,3 +274,11 @@ def lakehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
 def layer_row_count_audit(spark: SparkSession, root: str) -> DataFrame:
     """Re-read each of the nine source tables and report its row count or its error."""
     return row_count_audit(spark, {t: source_path(root, t) for t in SOURCE_TABLES})
+
+
+# Reference SQL (DuckDB) for the audit and the layer writers; used by the tests as an oracle.
+LAYER_ROW_COUNT_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, 'ok' AS status FROM {t}" for t in SOURCE_TABLES
+)
+LAYER_OVERWRITE_CHECKED_SQL = "SELECT invoice_id, product_id, channel_id, sold_at FROM ticket_lines"
+LAYER_REPLACE_SQL = "SELECT id, store_id, invoice_id FROM receipts"
