@@ -31,17 +31,31 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
+def strict_int_stripped(t: Column | str) -> Column:
+    """32-bit integer from text without outer white space, or NULL."""
+    t = _col(t)
+    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
+
+
+def strict_double_stripped(t: Column | str) -> Column:
+    """Finite double from decimal text without outer white space, or NULL.
+
+    NaN compares above every number in Spark, so |d| < ∞ rejects NaN and
+    both infinities (from an overflowing exponent) at once.
+    """
+    t = _col(t)
+    d = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(d) < F.lit(float("inf"))), d)
+
+
 def strict_int(c: Column | str) -> Column:
     """32-bit integer from text such as ' -12 ', or NULL ('12.0', 'S-12', overflow)."""
-    t = strip_ws(c)
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
+    return strict_int_stripped(strip_ws(c))
 
 
 def strict_double(c: Column | str) -> Column:
     """Finite double from decimal text, or NULL ('n/a', '0,5', 'NaN', 'inf', '')."""
-    t = strip_ws(c)
-    d = t.try_cast("double")
-    return F.when(t.rlike(DECIMAL_PATTERN) & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
+    return strict_double_stripped(strip_ws(c))
 
 
 def strict_timestamp_ntz(c: Column | str) -> Column:

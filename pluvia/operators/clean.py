@@ -9,7 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvia.functions.parse import coordinate_part, strict_double, strict_int, strict_timestamp_ntz
+from pluvia.functions.parse import (
+    coordinate_part,
+    strict_double,
+    strict_double_stripped,
+    strict_int,
+    strict_int_stripped,
+    strict_timestamp_ntz,
+    strip_ws,
+)
 from pluvia.sources.documents import split_packed
 
 READING_TEXT_COLUMNS = ("id", "sensor_id", "value", "ts")
@@ -53,23 +61,49 @@ def sensor_clean(sensor_sites: DataFrame) -> DataFrame:
 
 
 def type_readings(unpacked: DataFrame) -> DataFrame:
-    """Typed values of unpacked readings; a value that does not parse becomes NULL."""
-    return unpacked.select(
+    """Typed values of unpacked readings; a value that does not parse becomes NULL.
+
+    The white-space-stripped texts are projected first, so each regex runs
+    once per value.
+    """
+    stripped = unpacked.select(
+        "doc_id",
+        "field",
+        strip_ws("id").alias("_id"),
+        strip_ws("sensor_id").alias("_sensor_id"),
+        strip_ws("value").alias("_value"),
+        F.col("ts").alias("_ts"),
+    )
+    return stripped.select(
         "doc_id",
         "field",
-        strict_int("id").alias("id"),
-        strict_int("sensor_id").alias("sensor_id"),
-        strict_double("value").alias("value"),
-        strict_timestamp_ntz("ts").alias("ts"),
+        strict_int_stripped("_id").alias("id"),
+        strict_int_stripped("_sensor_id").alias("sensor_id"),
+        strict_double_stripped("_value").alias("value"),
+        strict_timestamp_ntz("_ts").alias("ts"),
     )
 
 
+def keep_complete(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows whose ``cols`` are all non-NULL, without re-evaluating the expressions behind them.
+
+    A plain filter would be pushed below the projection that computes the
+    columns and evaluate every expression twice; a generator that yields the
+    row or nothing keeps the computed values as they are.
+    """
+    complete = F.lit(True)
+    for c in cols:
+        complete = complete & F.col(c).isNotNull()
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.when(complete, F.array(row)))).select(*df.columns)
+
+
 def reading_clean(unpacked: DataFrame) -> DataFrame:
     """Complete readings only: 32-bit ids, finite rain and a valid wall-clock time.
 
     Negative rain, repeated readings and unknown sensors are kept.
     """
-    return drop_incomplete(type_readings(unpacked), list(READING_TEXT_COLUMNS))
+    return keep_complete(type_readings(unpacked), list(READING_TEXT_COLUMNS))
 
 
 def reading_quarantine(fields: DataFrame) -> DataFrame:

@@ -34,40 +34,59 @@ def dedup_documents(docs: DataFrame, id_col: str = "_id", doc_col: str = "doc")
     )
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than task slots before CPU-heavy parsing.
+
+    A large input already arrives in many splits and is left alone; a few
+    big files (one Parquet row group each) would otherwise be parsed by one
+    task while the other cores idle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def document_fields(docs: DataFrame, id_col: str = "_id", doc_col: str = "doc") -> DataFrame:
     """Explode each JSON document into (doc_id, field, value_text), without ``_id``.
 
     A string value is returned as is; any other JSON value as its JSON text.
-    Export copies of a document are removed after parsing, so only the small
-    exploded rows are shuffled, never the raw JSON text.
+    Export copies of a document are removed after parsing, so only the
+    exploded rows are shuffled.
     """
-    parsed = docs.select(
+    parsed = spread_for_parsing(docs).select(
         F.col(id_col).alias("doc_id"),
         F.explode(F.from_json(F.col(doc_col), "map<string,string>")).alias("field", "value_text"),
     ).where(F.col("field") != DOCUMENT_ID_FIELD)
     parsed = parsed.withColumn("value_text", F.coalesce("value_text", F.lit("null")))
-    return parsed.dropDuplicates(["doc_id", "field"])
-
-
-def _split_literal(c: str) -> F.Column:
-    return F.split(F.col(c), PACKED_SEPARATOR)
-
-
-def _last_value_for(header: F.Column, values: F.Column, name: str) -> F.Column:
-    """Value of the last header part equal to ``name`` (a repeated name keeps its last value)."""
-    pos = F.array_position(F.reverse(header), F.lit(name))
-    return F.when(pos > 0, F.get(F.reverse(values), (pos - 1).cast("int")))
+    # copies of a document are identical, so a distinct over all three columns removes them;
+    # with every column a grouping key this is a hash aggregate (no per-row string buffers)
+    return parsed.distinct()
 
 
 def split_packed(fields: DataFrame) -> DataFrame:
-    """Add header/value parts, whether their counts agree, and the named reading values."""
-    header = _split_literal("field")
-    values = _split_literal("value_text")
-    out = fields.withColumn("_h", header).withColumn("_v", values)
-    out = out.withColumn("parts_match", F.size("_h") == F.size("_v"))
-    for name, col in READING_HEADER_NAMES.items():
-        out = out.withColumn(col, F.when(F.col("parts_match"), _last_value_for(F.col("_h"), F.col("_v"), name)))
-    return out.drop("_h", "_v")
+    """Add header/value parts, whether their counts agree, and the named reading values.
+
+    Each intermediate (the split parts, their reversals, each name's
+    position) is its own projected column, so Catalyst keeps it computed
+    once per row instead of inlining it into every expression that uses it.
+    """
+    out = fields.select(
+        "*",
+        F.split("field", PACKED_SEPARATOR).alias("_h"),
+        F.split("value_text", PACKED_SEPARATOR).alias("_v"),
+    )
+    out = out.select(
+        "*",
+        F.reverse("_h").alias("_rh"),
+        F.reverse("_v").alias("_rv"),
+        (F.size("_h") == F.size("_v")).alias("parts_match"),
+    )
+    # the last header part with a given name wins, so look it up in the reversed parts
+    out = out.select("*", *[F.array_position("_rh", name).alias("_p_" + col) for name, col in READING_HEADER_NAMES.items()])
+    values = [
+        F.when(F.col("parts_match") & (F.col("_p_" + col) > 0), F.get("_rv", (F.col("_p_" + col) - 1).cast("int"))).alias(col)
+        for col in READING_HEADER_NAMES.values()
+    ]
+    return out.select(*fields.columns, "parts_match", *values)
 
 
 def unpack_packed_fields(fields: DataFrame) -> DataFrame:
