@@ -11,21 +11,24 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def left_join_nonnull(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Left equi-join in which rows with a NULL key skip the shuffle.
+NULL_KEY_SPREAD = 1024  # partitions' worth of salt for rows whose join key is NULL
+
 
-    A NULL key never matches, but in a shuffle join all NULL keys hash to
-    one partition; if many rows lack a key that task becomes the straggler.
-    Those rows are instead passed through with NULL right-side columns.
+def left_join_nonnull(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left equi-join in which rows with a NULL key are spread instead of piling up.
+
+    A NULL key never matches, but a shuffle join hashes every NULL key to
+    the same partition, so a table where many rows lack a key would leave
+    one straggler task.  The join carries a salt: 0 for every right row
+    and every keyed left row (so matching is unchanged), and a hash of the
+    row for left rows without a key, which scatters them over partitions.
+    The input is read once; nothing is split into branches.
     """
     has_keys = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    matched = left.where(has_keys).join(right, keys, "left")
-    unmatched = left.where(~has_keys)
-    extra = [c for c in right.columns if c not in keys]
-    typed = {f.name: f.dataType for f in right.schema.fields}
-    for c in extra:
-        unmatched = unmatched.withColumn(c, F.lit(None).cast(typed[c]))
-    return matched.unionByName(unmatched.select(*matched.columns))
+    salt = F.when(has_keys, F.lit(0)).otherwise(F.pmod(F.xxhash64(*left.columns), F.lit(NULL_KEY_SPREAD)))
+    salted = left.withColumn("_null_salt", salt.cast("int"))
+    target = right.withColumn("_null_salt", F.lit(0))
+    return salted.join(target, keys + ["_null_salt"], "left").drop("_null_salt")
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

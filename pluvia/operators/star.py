@@ -80,3 +80,23 @@ def fact_sales(sales_weather: DataFrame, dim_store_df: DataFrame) -> DataFrame:
     d = dim_store_df.select("store_id", "region_id", "region_name", "size_id", "employees")
     joined = left_join_nonnull(sales_weather.drop("sold_at"), d, ["store_id"])
     return joined.select(*FACT_COLUMNS)
+
+
+LINE_FACT_COLUMNS = (
+    "sale_id", "store_id", "invoice_id", "day", "product_id", "channel_id",
+    "region_id", "region_name", "size_id", "employees",
+)
+
+
+def fact_lines(sale_lines_df: DataFrame, dim_store_df: DataFrame) -> DataFrame:
+    """The sales fact without its sensor and rain columns, row for row.
+
+    The full fact adds sensor and rain through left joins with tables that
+    hold one row per key (one nearest sensor per store, one daily-rain row
+    per sensor and day), so those joins never add or drop rows.  Measures
+    that read no sensor or rain column therefore get identical results from
+    this narrower fact, which skips reading and parsing the rain documents.
+    """
+    d = dim_store_df.select("store_id", "region_id", "region_name", "size_id", "employees")
+    joined = left_join_nonnull(sale_lines_df.drop("sold_at"), d, ["store_id"])
+    return joined.select(*LINE_FACT_COLUMNS)

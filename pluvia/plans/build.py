@@ -116,6 +116,11 @@ class SourceBuild:
     def fact_sales(self) -> DataFrame:
         return star.fact_sales(self.sales_weather, self.dim_store)
 
+    @cached_property
+    def fact_lines(self) -> DataFrame:
+        """Fact rows without sensor and rain columns (same rows as fact_sales)."""
+        return star.fact_lines(self.sale_lines, self.dim_store)
+
 
 # The same chain of derived tables, written independently as DuckDB SQL over
 # views named like the source tables.  Queries append a SELECT to

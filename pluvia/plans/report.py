@@ -1,4 +1,8 @@
-"""Report queries over the Gold sales fact, each a function of (spark, source folder)."""
+"""Report queries over the Gold sales fact, each a function of (spark, source folder).
+
+Queries that read no sensor or rain column use the narrower line fact,
+which has the same rows (see pluvia.operators.star.fact_lines).
+"""
 
 from __future__ import annotations
 
@@ -16,7 +20,7 @@ def rain_vs_sales_by_region(spark: SparkSession, root: str) -> DataFrame:
 def channel_mix_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Each region's lines split into in-person, online and other channels."""
     b = SourceBuild(spark, root)
-    return measures.channel_mix_by_region(b.fact_sales, b.src.channels)
+    return measures.channel_mix_by_region(b.fact_lines, b.src.channels)
 
 
 def region_month_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -34,32 +38,32 @@ def star_slice_product_region(spark: SparkSession, root: str) -> DataFrame:
 def top_products(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
     """The best-selling products by lines, with their share of all lines."""
     b = SourceBuild(spark, root)
-    return measures.top_products(b.fact_sales, b.dim_product, k)
+    return measures.top_products(b.fact_lines, b.dim_product, k)
 
 
 def weekday_pattern(spark: SparkSession, root: str) -> DataFrame:
     """Lines per region and weekday, with the weekday's share of the region."""
-    return measures.weekday_pattern(SourceBuild(spark, root).fact_sales)
+    return measures.weekday_pattern(SourceBuild(spark, root).fact_lines)
 
 
 def sales_count_by_store(spark: SparkSession, root: str) -> DataFrame:
     """Lines and distinct sales per store."""
-    return measures.sales_count_by_store(SourceBuild(spark, root).fact_sales)
+    return measures.sales_count_by_store(SourceBuild(spark, root).fact_lines)
 
 
 def sales_by_weekday(spark: SparkSession, root: str) -> DataFrame:
     """Lines per weekday (1 = Sunday)."""
-    return measures.sales_by_weekday(SourceBuild(spark, root).fact_sales)
+    return measures.sales_by_weekday(SourceBuild(spark, root).fact_lines)
 
 
 def sales_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Lines per calendar day."""
-    return measures.sales_by_day(SourceBuild(spark, root).fact_sales)
+    return measures.sales_by_day(SourceBuild(spark, root).fact_lines)
 
 
 def sales_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Lines and sale days per year and month."""
-    return measures.sales_by_month(SourceBuild(spark, root).fact_sales)
+    return measures.sales_by_month(SourceBuild(spark, root).fact_lines)
 
 
 # Reference SQL (DuckDB) for the report queries, over the chain of

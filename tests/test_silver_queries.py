@@ -48,3 +48,14 @@ CASES = [
 def test_query_matches_reference(spark, folder, query, sql):
     root = data_dir(folder)
     assert_matches(query(spark, root), sql, root)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_line_fact_has_the_rows_of_the_full_fact(spark, folder):
+    from pluvia.operators.star import LINE_FACT_COLUMNS
+    from pluvia.plans.build import SourceBuild
+
+    b = SourceBuild(spark, data_dir(folder))
+    full = b.fact_sales.select(*LINE_FACT_COLUMNS)
+    lean = b.fact_lines
+    assert full.exceptAll(lean).count() == 0 and lean.exceptAll(full).count() == 0
