@@ -23,6 +23,23 @@ PACKED_SEPARATOR = ";"
 DOCUMENT_ID_FIELD = "_id"
 
 
+def read_document_export(spark, path: str) -> DataFrame:
+    """A collection exported as JSON lines, one document per line, as (_id, doc) rows.
+
+    The whole line is kept as ``doc`` (the document's JSON text) and the
+    id is taken from ``{"_id": {"$oid": ...}}`` or a plain string ``_id``.
+    Reading is split across executors like any text input.
+    """
+    lines = spark.read.text(path).where(F.length(F.trim("value")) > 0)
+    oid = F.coalesce(F.get_json_object("value", "$._id.$oid"), F.get_json_object("value", "$._id"))
+    return lines.select(oid.alias("_id"), F.col("value").alias("doc"))
+
+
+def document_ingest(spark, collections: dict[str, str]) -> dict[str, DataFrame]:
+    """Read several JSON-lines collection exports by name (see read_document_export)."""
+    return {name: read_document_export(spark, path) for name, path in collections.items()}
+
+
 def dedup_documents(docs: DataFrame, id_col: str = "_id", doc_col: str = "doc") -> DataFrame:
     """One row per document id with the number of export rows that carried it.
 
