@@ -66,6 +66,11 @@ def sales_by_month(spark: SparkSession, root: str) -> DataFrame:
     return measures.sales_by_month(SourceBuild(spark, root).fact_lines)
 
 
+def rain_intensity_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per store-day by rain-intensity band and region."""
+    return measures.rain_intensity_sales(SourceBuild(spark, root).fact_sales)
+
+
 # Reference SQL (DuckDB) for the report queries, over the chain of
 # pluvia.plans.build.SOURCE_CHAIN_SQL; used by the tests as an oracle.
 _IN_PERSON = "count_if(channel_name = 'Presencial')"
@@ -128,3 +133,17 @@ SELECT CAST(year(day) AS INTEGER) AS year, CAST(month(day) AS INTEGER) AS month,
        count(DISTINCT day) AS sale_days
 FROM fact_sales GROUP BY year(day), month(day)
 """)
+
+RAIN_INTENSITY_SALES_SQL = chain_sql("""
+, per_day AS (
+  SELECT store_id, day, region_id, region_name, count(*) AS lines, max(rain_avg) AS rain
+  FROM fact_sales WHERE store_id IS NOT NULL AND day IS NOT NULL
+  GROUP BY store_id, day, region_id, region_name),
+banded AS (
+  SELECT *, CASE WHEN rain IS NULL THEN 'no data' WHEN rain <= 0 THEN 'dry' WHEN rain < 2.5 THEN 'light'
+                 WHEN rain < 7.6 THEN 'moderate' ELSE 'heavy' END AS rain_band
+  FROM per_day)
+SELECT region_id, region_name, rain_band, count(*) AS store_days, CAST(sum(lines) AS BIGINT) AS lines,
+       sum(lines) / count(*) AS lines_per_store_day
+FROM banded GROUP BY region_id, region_name, rain_band
+""")

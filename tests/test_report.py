@@ -19,6 +19,7 @@ CASES = [
     (report.sales_by_weekday, report.SALES_BY_WEEKDAY_SQL),
     (report.sales_by_day, report.SALES_BY_DAY_SQL),
     (report.sales_by_month, report.SALES_BY_MONTH_SQL),
+    (report.rain_intensity_sales, report.RAIN_INTENSITY_SALES_SQL),
 ]
 
 
