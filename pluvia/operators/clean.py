@@ -84,18 +84,24 @@ def type_readings(unpacked: DataFrame) -> DataFrame:
     )
 
 
-def keep_complete(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows whose ``cols`` are all non-NULL, without re-evaluating the expressions behind them.
+def keep_where(df: DataFrame, cond: F.Column) -> DataFrame:
+    """Rows where ``cond`` holds, without re-evaluating the expressions behind their columns.
 
-    A plain filter would be pushed below the projection that computes the
-    columns and evaluate every expression twice; a generator that yields the
-    row or nothing keeps the computed values as they are.
+    A plain filter on computed columns is pushed below the projections (and
+    aggregates) that compute them, with every expression inlined into it, so
+    the work is done twice or more.  A generator that yields the row or
+    nothing keeps the computed values as they are.
     """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.when(cond, F.array(row)))).select(*df.columns)
+
+
+def keep_complete(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows whose ``cols`` are all non-NULL (see keep_where)."""
     complete = F.lit(True)
     for c in cols:
         complete = complete & F.col(c).isNotNull()
-    row = F.struct(*[F.col(c) for c in df.columns])
-    return df.select(F.inline(F.when(complete, F.array(row)))).select(*df.columns)
+    return keep_where(df, complete)
 
 
 def reading_clean(unpacked: DataFrame) -> DataFrame:
@@ -120,8 +126,5 @@ def reading_quarantine(fields: DataFrame) -> DataFrame:
         .when(strict_double("value").isNull(), "bad_value")
         .when(strict_timestamp_ntz("ts").isNull(), "bad_time")
     )
-    return (
-        s.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select("doc_id", "field", "reason", "value_text")
-    )
+    out = s.select("doc_id", "field", reason.alias("reason"), "value_text")
+    return keep_where(out, F.col("reason").isNotNull())

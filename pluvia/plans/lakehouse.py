@@ -21,7 +21,14 @@ from pluvia.plans.build import SourceBuild
 from pluvia.plans.model import fit_and_score_rows, held_out_metrics, score_all_rows
 from pluvia.sources import documents
 from pluvia.sources.lake import Lake, lake_for
-from pluvia.sources.layers import AUDIT_SCHEMA, row_count_audit, table_overwrite, table_replace, table_scan
+from pluvia.sources.layers import (
+    AUDIT_SCHEMA,
+    publish_tables,
+    row_count_audit,
+    table_overwrite,
+    table_replace,
+    table_scan,
+)
 from pluvia.sources.tables import RELATIONAL_TABLES, SOURCE_TABLES, read_source, source_path
 
 log = logging.getLogger(__name__)
@@ -231,21 +238,8 @@ def gold_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_gold(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Register the six Gold tables in the catalog as gold_<name>, replacing earlier entries.
-
-    Registration points the catalog at the Gold files (an external table),
-    so publishing copies no data however large the tables are.
-    """
-    out = []
-    for t in GOLD_TABLES:
-        name = CATALOG_PREFIX + t
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, path=lake.gold(t), source="parquet")
-        out.append(spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
-    result = out[0]
-    for d in out[1:]:
-        result = result.unionByName(d)
-    return result
+    """Register the six Gold tables in the catalog as gold_<name>, replacing earlier entries."""
+    return publish_tables(spark, {CATALOG_PREFIX + t: lake.gold(t) for t in GOLD_TABLES})
 
 
 def gold_catalog_publish(spark: SparkSession, root: str) -> DataFrame:

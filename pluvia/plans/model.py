@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pluvia.operators import measures
 from pluvia.operators import model as m
 from pluvia.plans.build import SourceBuild, _fingerprint, chain_sql
 from pluvia.sources.lake import ensure_checkpoint_dir, lake_for
@@ -88,19 +89,16 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return m.feature_importance(model, spark)
 
 
-def _totals(df: DataFrame, by: list[str]) -> DataFrame:
-    g = df.groupBy(*by).agg(F.sum("actual").alias("actual_total"), F.sum("predicted").alias("predicted_total"))
-    return g.withColumn("error_pct", m.error_of_totals(F.col("actual_total"), F.col("predicted_total")))
-
-
 def prediction_totals_by_store(spark: SparkSession, root: str) -> DataFrame:
     """Actual and predicted totals per store with the error of totals."""
-    return _totals(forest_predictions(spark, root), ["store_id"])
+    b = SourceBuild(spark, root)
+    return measures.prediction_totals(forest_predictions(spark, root), b.dim_store, ["store_id"])
 
 
 def prediction_error_total(spark: SparkSession, root: str) -> DataFrame:
     """Chain-wide actual and predicted totals with the error of totals."""
-    return _totals(forest_predictions(spark, root), [])
+    b = SourceBuild(spark, root)
+    return measures.prediction_totals(forest_predictions(spark, root), b.dim_store, [])
 
 
 def store_mean_baseline_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -71,13 +71,21 @@ def _write(df: DataFrame, path: str, fmt: str, partition_by: list[str] | None, r
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, str], fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Copy layer tables into the catalog under the given names, replacing earlier copies.
+    """Register layer tables in the catalog under the given names, replacing earlier entries.
 
-    Returns (table_name, rows) read back from the catalog.
+    Each entry points at the layer table's files (an external table), so
+    publishing copies no data however large the table.  An earlier external
+    entry of the same name is replaced; a managed table of that name is left
+    alone and reported as an error.  Returns (table_name, rows) counted back
+    through the catalog.
     """
     counts = []
     for name, path in tables.items():
-        table_scan(spark, path, fmt).write.format(fmt).mode("overwrite").saveAsTable(name)
+        if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is a managed table; refusing to replace it (that would delete its data)")
+            spark.sql(f"DROP TABLE {name}")  # an external entry: only the catalog entry goes
+        spark.catalog.createTable(name, path=path, source=fmt)
         counts.append(spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
     return _union_all(counts)
 
