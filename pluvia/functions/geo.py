@@ -30,6 +30,11 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return F.lit(2 * EARTH_RADIUS_KM) * F.atan2(F.sqrt(hc), F.sqrt(1 - hc))
 
 
+def with_distance(df, lat1: str, lon1: str, lat2: str, lon2: str, name: str = "distance_km"):
+    """Add the great-circle distance in km between two points of each row as ``name``."""
+    return df.withColumn(name, haversine_km(F.col(lat1), F.col(lon1), F.col(lat2), F.col(lon2)))
+
+
 def canonical_lat_lon(lat: Column, lon: Column) -> tuple[Column, Column]:
     """Map any (lat, lon) in degrees to the same point with lat in [-90, 90], lon in [-180, 180].
 

@@ -148,3 +148,17 @@ def pick_lowest(candidates: DataFrame, partition: list[str], order: list[str]) -
     """Keep the first row per ``partition`` by ``order`` (a unique tie-breaker)."""
     w = Window.partitionBy(*partition).orderBy(*order)
     return candidates.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+def top_rank_per_group(df: DataFrame, by: list[str], order: list, ties: str = "all") -> DataFrame:
+    """The first rows of each group by ``order``: every tied first row (``ties="all"``) or one.
+
+    With ``ties="first"`` the order must end in a unique tie-breaker.  The
+    filter sits directly on the rank, so Spark plans a per-group limit
+    before the shuffle.
+    """
+    w = Window.partitionBy(*by).orderBy(*order)
+    rank = F.rank() if ties == "all" else F.row_number()
+    if ties not in ("all", "first"):
+        raise ValueError("ties must be 'all' or 'first'")
+    return df.withColumn("_rank", rank.over(w)).where("_rank = 1").drop("_rank")

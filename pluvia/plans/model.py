@@ -32,12 +32,24 @@ def holdout_split(spark: SparkSession, root: str) -> DataFrame:
     return m.holdout_split(model_features(spark, root)).select("store_id", "day", "channel_id", "is_test")
 
 
+_CONTENT_CACHE: dict[tuple, tuple] = {}
+
+
+def _content_key(rows: DataFrame) -> tuple:
+    """Order-independent checksum of the training rows: (count, sum of row hashes), one pass."""
+    h = F.xxhash64(*rows.columns)
+    r = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("s")).first()
+    return (r["n"], str(r["s"]))
+
+
 def fit_and_score_rows(spark: SparkSession, fact: DataFrame, params: m.ForestParams = m.ForestParams()):
     """(model, rows with features, training columns and is_test) for a sales fact.
 
-    Fitted once per session and fact input files.  The rows are
-    checkpointed in a fixed hash partitioning and order, so the seeded
-    forest sees the same input every time it is fitted.
+    The training rows are checkpointed in a fixed hash partitioning and
+    order, so equal rows give the seeded forest equal input and therefore an
+    equal model.  Fits are shared within a session: by the fact's input
+    files, and by a checksum of the training rows, so a fact rebuilt from
+    the layers with the same content reuses the forest.
     """
     key = (spark.sparkContext.applicationId, params, _fingerprint(fact))
     if key not in _FIT_CACHE:
@@ -46,11 +58,14 @@ def fit_and_score_rows(spark: SparkSession, fact: DataFrame, params: m.ForestPar
         feats = m.holdout_split(m.model_features(ts))
         rows = feats.join(ts.select("store_id", "day", "channel_id", "rain_avg", "rain_max", "weekday", "month"),
                           ["store_id", "day", "channel_id"])
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # one partition per task slot: the forest makes many passes, each one task per partition
+        n = spark.sparkContext.defaultParallelism
         rows = rows.repartition(n, "store_id", "day", "channel_id").sortWithinPartitions("store_id", "day", "channel_id")
         rows = rows.checkpoint(eager=True)
-        model = m.fit_forest(rows.where(~F.col("is_test")), params)
-        _FIT_CACHE[key] = (model, rows)
+        content = (spark.sparkContext.applicationId, params, n, _content_key(rows))
+        if content not in _CONTENT_CACHE:
+            _CONTENT_CACHE[content] = (m.fit_forest(rows.where(~F.col("is_test")), params), rows)
+        _FIT_CACHE[key] = _CONTENT_CACHE[content]
     return _FIT_CACHE[key]
 
 

@@ -43,11 +43,12 @@ def document_ingest(spark, collections: dict[str, str]) -> dict[str, DataFrame]:
 def dedup_documents(docs: DataFrame, id_col: str = "_id", doc_col: str = "doc") -> DataFrame:
     """One row per document id with the number of export rows that carried it.
 
-    Rows sharing an id are copies, so any one of them supplies the text.
-    The aggregate is partial on each partition before the shuffle.
+    Rows sharing an id are copies, so grouping by id and text together
+    gives the same groups while keeping a hash aggregate (no per-group text
+    buffer); it is partial on each partition before the shuffle.
     """
-    return docs.groupBy(F.col(id_col).alias("doc_id")).agg(
-        F.first(doc_col).alias("doc"), F.count(F.lit(1)).alias("copies")
+    return docs.groupBy(F.col(id_col).alias("doc_id"), F.col(doc_col).alias("doc")).agg(
+        F.count(F.lit(1)).alias("copies")
     )
 
 

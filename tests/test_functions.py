@@ -120,3 +120,19 @@ def test_document_export_reader(spark, scratch):
         fh.write('{"_id": "plain-id", "nota": "x"}\n')
     got = {r["_id"] for r in documents.read_document_export(spark, path).collect()}
     assert got == {"65b1508e3e7b090f0000057f", "plain-id"}
+
+
+def test_with_distance_and_top_rank(spark):
+    from pluvia.functions.geo import with_distance
+    from pluvia.operators.nearest import top_rank_per_group
+
+    df = spark.createDataFrame(
+        [(1, 0.0, 0.0, 0.0, 1.0, "a"), (1, 0.0, 0.0, 0.0, 1.0, "b"), (1, 0.0, 0.0, 0.0, 2.0, "c"), (2, 0.0, 0.0, None, 1.0, "d")],
+        "g int, la double, lo double, lb double, lob double, tag string",
+    )
+    d = with_distance(df, "la", "lo", "lb", "lob")
+    assert d.where("tag = 'd'").first()["distance_km"] is None
+    ties = {r["tag"] for r in top_rank_per_group(d.where("g = 1"), ["g"], ["distance_km"], "all").collect()}
+    assert ties == {"a", "b"}
+    one = top_rank_per_group(d.where("g = 1"), ["g"], ["distance_km", "tag"], "first").collect()
+    assert [r["tag"] for r in one] == ["a"]
