@@ -36,8 +36,21 @@ _CONTENT_CACHE: dict[tuple, tuple] = {}
 
 
 def _content_key(rows: DataFrame) -> tuple:
-    """Order-independent checksum of the training rows: (count, sum of row hashes), one pass."""
-    h = F.xxhash64(*rows.columns)
+    """Order-independent checksum of the training rows: (count, sum of row hashes), one pass.
+
+    Doubles are rounded to 9 decimals first: daily means summed in another
+    partition order differ only in their last bits and count as equal.
+    """
+    cols = []
+    for f in rows.schema.fields:
+        t = f.dataType.simpleString()
+        if t == "double":
+            cols.append(F.round(f.name, 9))
+        elif t == "array<double>":
+            cols.append(F.transform(f.name, lambda x: F.round(x, 9)))
+        else:
+            cols.append(F.col(f.name))
+    h = F.xxhash64(*cols)
     r = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("s")).first()
     return (r["n"], str(r["s"]))
 
