@@ -71,6 +71,12 @@ def rain_intensity_sales(spark: SparkSession, root: str) -> DataFrame:
     return measures.rain_intensity_sales(SourceBuild(spark, root).fact_sales)
 
 
+def rain_lag_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per store-day by the previous day's rain band and region."""
+    b = SourceBuild(spark, root)
+    return measures.rain_lag_sales(b.fact_sales, b.daily_rain)
+
+
 # Reference SQL (DuckDB) for the report queries, over the chain of
 # pluvia.plans.build.SOURCE_CHAIN_SQL; used by the tests as an oracle.
 _IN_PERSON = "count_if(channel_name = 'Presencial')"
@@ -147,3 +153,18 @@ SELECT region_id, region_name, rain_band, count(*) AS store_days, CAST(sum(lines
        sum(lines) / count(*) AS lines_per_store_day
 FROM banded GROUP BY region_id, region_name, rain_band
 """)
+
+RAIN_LAG_SALES_SQL = chain_sql("""
+, per_day AS (
+  SELECT store_id, day, region_id, region_name, sensor_id, count(*) AS lines
+  FROM fact_sales WHERE store_id IS NOT NULL AND day IS NOT NULL
+  GROUP BY store_id, day, region_id, region_name, sensor_id),
+banded AS (
+  SELECT p.*, CASE WHEN r.rain_avg IS NULL THEN 'no data' WHEN r.rain_avg <= 0 THEN 'dry'
+                   WHEN r.rain_avg < 2.5 THEN 'light' WHEN r.rain_avg < 7.6 THEN 'moderate' ELSE 'heavy' END
+              AS prev_day_rain_band
+  FROM per_day p LEFT JOIN daily_rain r ON p.sensor_id = r.sensor_id AND p.day = r.day + INTERVAL 1 DAY)
+SELECT region_id, region_name, prev_day_rain_band, count(*) AS store_days, CAST(sum(lines) AS BIGINT) AS lines,
+       sum(lines) / count(*) AS lines_per_store_day
+FROM banded GROUP BY region_id, region_name, prev_day_rain_band
+""")
