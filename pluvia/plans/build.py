@@ -5,8 +5,8 @@ sensors, nearest sensors, daily rain, sale lines, Silver sales, the star
 schema) as a DataFrame built from the source tables.  Nothing runs until a
 query asks for a result; Catalyst then prunes and pushes down through the
 whole chain.  The nearest-sensor match is the only step that runs jobs as
-it is built (its grid search is iterative), and it is built at most once
-per ``SourceBuild``.
+it is built (its grid search is iterative); it is checkpointed and shared
+by every query of the session on the same source files.
 """
 
 from __future__ import annotations

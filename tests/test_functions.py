@@ -61,7 +61,7 @@ def _dist(spark, a, b):
     return df.select(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).first()[0]
 
 
-def test_distance_reference_values(spark):
+def test_distance_known_values(spark):
     assert _dist(spark, (0, 0), (0, 0)) == 0
     assert abs(_dist(spark, (0, 0), (0, 1)) - 111.194927) < 1e-6
     assert abs(_dist(spark, (0, 179.5), (0, -179.5)) - 111.194927) < 1e-6

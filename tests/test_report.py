@@ -26,6 +26,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_report_query_matches_reference(spark, folder, query, sql):
+def test_report_query_matches_sql(spark, folder, query, sql):
     root = data_dir(folder)
     assert_matches(query(spark, root), sql, root)
