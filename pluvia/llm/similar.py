@@ -27,6 +27,7 @@ FREQUENT = 500_000
 #: Shingles counted at a time within a task.
 COUNT_BLOCK = 4_000_000
 
+PARITY = ("p0", "p1", "p2", "p3")
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -81,6 +82,14 @@ def _set_id(shingles: np.ndarray) -> int | None:
     return int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "big", signed=True) if len(shingles) else None
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """256 bits; each tells whether the number of shingles with those last eight hash bits is odd.
+
+    Two sets differ in at least as many shingles as their bits do.
+    """
+    return np.packbits(np.bincount(shingles & 255, minlength=256) & 1).view(np.int64)
+
+
 def _texts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list]]:
     for batch in batches:
         for at in range(0, len(batch), 256):
@@ -89,7 +98,7 @@ def _texts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.
 
 
 def text_sets(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """(id, set, n): the shingle set of each row and its size; set is null where there are no words."""
+    """(id, set, n, p0 to p3): the shingle set of each row, its size and parity; set is null where there are no words."""
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def sizes(batches):
@@ -97,11 +106,12 @@ def text_sets(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFr
         for part, texts in _texts(batches, 1):
             sets = [shingler.shingles(t) for t in texts]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64())],
-                ["id", "set", "n"],
+                [part.column(0), pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                 *(pa.array(p) for p in np.array([_parity(s) for s in sets]).T)],
+                ["id", "set", "n", *PARITY],
             )
 
-    return source.mapInArrow(sizes, f"id {source.schema[0].dataType.simpleString()}, set long, n long")
+    return source.mapInArrow(sizes, f"id {source.schema[0].dataType.simpleString()}, set long, n long, " + ", ".join(f"{p} long" for p in PARITY))
 
 
 def frequent_shingles(docs: DataFrame, text_col: str, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -182,17 +192,14 @@ def _may_link(n: Column, place: Column, other_n: Column, other_place: Column, pe
     return most * (100 + percent) >= (n + other_n) * percent
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets are similar, by exact comparison."""
-    left = sets.select(F.col("set").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("set").alias("b"), F.col("shingles").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
-    return pairs.join(left, "a").join(right, "b").where(both * (100 + percent) >= (F.size("x") + F.size("y")) * percent).select("a", "b")
-
+def _linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, width: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sets are similar, by exact comparison.
 
-def _shingle_arrays(docs: DataFrame, sets: DataFrame, wanted: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """(set, shingles) of the ``wanted`` sets, each from one text that has it."""
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    ``docs`` has the columns id and text.  The shingles of the sets in question are
+    read again from one text of each, as the sets of all texts would be as large as the corpus.
+    """
+    pairs = written(pairs, "pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     owners = sets.join(wanted, "set").groupBy("set").agg(F.min("id").alias("id"))
 
     def arrays(batches):
@@ -203,8 +210,13 @@ def _shingle_arrays(docs: DataFrame, sets: DataFrame, wanted: DataFrame, id_col:
                                              ["set", "own", "shingles"])
 
     # a repeated id may stand for several texts; only the one that has the set counts
-    return source.join(owners, "id").select("set", "text").mapInArrow(arrays, "set long, own long, shingles array<long>").where(
-        "set = own").drop("own").dropDuplicates(["set"])
+    known = written(docs.join(owners, "id").select("set", "text").mapInArrow(arrays, "set long, own long, shingles array<long>")
+                    .where("set = own").dropDuplicates(["set"]).select("set", "shingles"), "shingles")
+    left = known.select(F.col("set").alias("a"), F.col("shingles").alias("x"))
+    right = known.select(F.col("set").alias("b"), F.col("shingles").alias("y"))
+    both = F.size(F.array_intersect("x", "y"))
+    return written(pairs.join(left, "a").join(right, "b").where(
+        both * (100 + percent) >= (F.size("x") + F.size("y")) * percent).select("a", "b"), "links")
 
 
 def link_similar(docs: DataFrame, percent: int, width: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -224,28 +236,42 @@ def link_similar(docs: DataFrame, percent: int, width: int, id_col: str = "doc_i
         .select("*", best.alias("leader"), (F.min("set").over(token) != F.max("set").over(token)).alias("several"))
         .where("several").drop("several").dropDuplicates(["token", "set"]), "postings"
     )
-    arrays = written(_shingle_arrays(docs, sets, shared.select("set").distinct(), id_col, text_col, width), "shingles")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     to_leader = shared.where("set <> leader.set").where(
         _may_link(F.col("n"), F.col("place"), F.col("leader.n"), F.col("leader.place"), percent)
     ).select(F.col("set").alias("a"), F.col("leader.set").alias("b")).distinct()
-    links = written(_linked(to_leader, arrays, percent), "links")
+    links = _linked(texts, sets, to_leader, percent, width)
     groups = connected_components(links, "a", "b").select(F.col("node").alias("set"), "component")
 
-    member = written(shared.join(groups, "set", "left").select("token", "set", "n", "place", F.coalesce("component", "set").alias("group")), "members")
-    matrix = member.groupBy("token", "group", "n").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    parity = sets.groupBy("set").agg(*(F.first(p).alias(p) for p in PARITY))
+    member = written(
+        shared.join(groups, "set", "left").join(parity, "set")
+        .select("token", "set", "n", "place", *PARITY, F.coalesce("component", "set").alias("group")), "members"
+    )
+    matrix = member.groupBy("token", "group", "n").agg(
+        F.min("place").alias("first"), F.max("place").alias("last"),
+        *(F.bit_or(p).alias(f"any_{p}") for p in PARITY), *(F.bit_and(p).alias(f"all_{p}") for p in PARITY))
     matrix = matrix.withColumn("groups", F.min("group").over(token) != F.max("group").over(token)).where("groups").select(
-        "token", F.col("group").alias("other"), F.col("n").alias("other_n"), "first", "last")
+        "token", F.col("group").alias("other"), F.col("n").alias("other_n"), "first", "last",
+        *(f"{x}_{p}" for x in ("any", "all") for p in PARITY))
+    # shingles in which a set differs from every member of a group, at least
+    apart = sum(F.bit_count(F.col(p).bitwiseAND(F.bitwise_not(f"any_{p}")).bitwiseOR(F.bitwise_not(p).bitwiseAND(F.col(f"all_{p}")))) for p in PARITY)
     bound = F.least("place", "last") + F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("first"))
     opened = member.join(matrix, "token").where(F.col("group") < F.col("other")).where(
-        bound * (100 + percent) >= (F.col("n") + F.col("other_n")) * percent)
-    inside = member.select("token", F.col("group").alias("other"), F.col("n").alias("other_n"), F.col("set").alias("b"), F.col("place").alias("other_place"))
+        (bound * (100 + percent) >= (F.col("n") + F.col("other_n")) * percent)
+        & (apart * (100 + percent) <= (F.col("n") + F.col("other_n")) * (100 - percent))
+    ).select("token", "set", "n", "place", *PARITY, "other", "other_n")
+    inside = member.select("token", F.col("group").alias("other"), F.col("n").alias("other_n"), F.col("set").alias("b"), F.col("place").alias("other_place"),
+                           *(F.col(p).alias(f"other_{p}") for p in PARITY))
+    differ = sum(F.bit_count(F.col(p).bitwiseXOR(F.col(f"other_{p}"))) for p in PARITY)
     pairs = opened.join(inside, ["token", "other", "other_n"]).where(
         _may_link(F.col("n"), F.col("place"), F.col("other_n"), F.col("other_place"), percent)
+        & (differ * (100 + percent) <= (F.col("n") + F.col("other_n")) * (100 - percent))
     ).select(F.col("set").alias("a"), "b").distinct()
-    more = _linked(pairs, arrays, percent)
+    more = _linked(texts, sets, pairs, percent, width)
 
-    whole = connected_components(written(links.union(more), "links"), "a", "b").select(F.col("node").alias("set"), "component")
+    whole = connected_components(links.union(more), "a", "b").select(F.col("node").alias("set"), "component")
     named = sets.join(whole, "set", "left").withColumn("class", F.coalesce("component", "set"))
     first = named.where("class IS NOT NULL").groupBy("class").agg(F.min("id").alias("component_id"))
     return named.join(first, "class", "left").select(
