@@ -28,7 +28,8 @@ FEATURES = 4096
 FOLDS = 3
 #: The categories of the label table, in the order of the chain: whether a text is prose at all tells much about the next.
 CATEGORIES = ("quality", "toxic")
-THRESHOLD = 0.5
+#: Documents without any toxic word stay far below this probability, those with a single one above it.
+THRESHOLD = 0.08
 
 
 def features_of(text: str | None) -> set[bytes]:
@@ -169,6 +170,13 @@ def label_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(some), "doc_id")
 
 
+def drop_toxic(docs: DataFrame, chain: Chain, category: str = "toxic", threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without the rows whose probability of ``category`` reaches ``threshold``; columns unchanged."""
+    scored = score_texts(docs, chain)
+    name = scored.columns[len(docs.columns) + chain.categories.index(category)]
+    return scored.where(F.col(name) < threshold).select(*docs.columns)
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's category probabilities and whether it is toxic."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
