@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 
 from pluvia.llm.components import connected_components
 from pluvia.llm.tables import new_name, read_table, written
+from pluvia.operators.joins import broadcast_if_small
 
 #: Shingles whose frequency is broadcast at most, to order the others before them.
 FREQUENT = 500_000
@@ -195,12 +196,17 @@ def _may_link(n: Column, place: Column, other_n: Column, other_place: Column, pe
 def _linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, width: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar, by exact comparison.
 
-    ``docs`` has the columns id and text.  The shingles of the sets in question are
-    read again from one text of each, as the sets of all texts would be as large as the corpus.
+    ``docs`` has the columns id and text.  Pairs whose parities differ too much are
+    dropped first.  The shingles of the sets left are read again from one text of each, as
+    the sets of all texts would be as large as the corpus.
     """
-    pairs = written(pairs, "pairs")
+    sizes = sets.groupBy("set").agg(F.first("n").alias("n"), *(F.first(p).alias(p) for p in PARITY))
+    a, b = (sizes.select(F.col("set").alias(x), F.struct("n", *PARITY).alias(f"{x}_size")) for x in "ab")
+    differ = sum(F.bit_count(F.col(f"a_size.{p}").bitwiseXOR(F.col(f"b_size.{p}"))) for p in PARITY)
+    near = differ * (100 + percent) <= (F.col("a_size.n") + F.col("b_size.n")) * (100 - percent)
+    pairs = written(pairs.join(a, "a").join(b, "b").where(near).select("a", "b"), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    owners = sets.join(wanted, "set").groupBy("set").agg(F.min("id").alias("id"))
+    owners = broadcast_if_small(written(sets.join(wanted, "set").groupBy("set").agg(F.min("id").alias("id")), "owners"))
 
     def arrays(batches):
         shingler = Shingler(width)
@@ -281,12 +287,12 @@ def link_similar(docs: DataFrame, percent: int, width: int, id_col: str = "doc_i
 def drop_similar(docs: DataFrame, percent: int, width: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row per group of linked texts, the one with the smallest id; columns unchanged.
 
-    Rows whose texts have no words all stay.
+    Rows whose texts have no words all stay, and so do rows without an id; rows that repeat an id stay or go together.
     """
     links = link_similar(docs, percent, width, id_col, text_col)
     other = new_name(docs, "similar_id")
-    dropped = links.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias(other)).distinct()
-    return docs.join(dropped, F.col(id_col) == F.col(other), "left_anti")
+    dropped = written(links.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias(other)).distinct(), "dropped")
+    return docs.join(broadcast_if_small(dropped), F.col(id_col) == F.col(other), "left_anti")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
