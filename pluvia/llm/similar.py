@@ -83,12 +83,12 @@ def _set_id(shingles: np.ndarray) -> int | None:
     return int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "big", signed=True) if len(shingles) else None
 
 
-def _parity(shingles: np.ndarray) -> np.ndarray:
-    """256 bits; each tells whether the number of shingles with those last eight hash bits is odd.
+def _parity(shingles: np.ndarray, bits: int = 256) -> np.ndarray:
+    """Bits that tell for each value of the last hash bits whether an odd number of shingles has it.
 
     Two sets differ in at least as many shingles as their bits do.
     """
-    return np.packbits(np.bincount(shingles & 255, minlength=256) & 1).view(np.int64)
+    return np.packbits(np.bincount(shingles & (bits - 1), minlength=bits) & 1).view(np.int64)
 
 
 def _texts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list]]:
@@ -212,12 +212,21 @@ def _linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, wi
         shingler = Shingler(width)
         for part, texts in _texts(batches, 1):
             found = [shingler.shingles(t) for t in texts]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([_set_id(f) for f in found], pa.int64()), pa.array(found, pa.list_(pa.int64()))],
-                                             ["set", "own", "shingles"])
+            wide = [_parity(f, 8192) for f in found]
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array([_set_id(f) for f in found], pa.int64()), pa.array(wide, pa.list_(pa.int64())), pa.array(found, pa.list_(pa.int64()))],
+                ["set", "own", "wide", "shingles"],
+            )
 
     # a repeated id may stand for several texts; only the one that has the set counts
-    known = written(docs.join(owners, "id").select("set", "text").mapInArrow(arrays, "set long, own long, shingles array<long>")
-                    .where("set = own").dropDuplicates(["set"]).select("set", "shingles"), "shingles")
+    known = written(docs.join(owners, "id").select("set", "text").mapInArrow(arrays, "set long, own long, wide array<long>, shingles array<long>")
+                    .where("set = own").dropDuplicates(["set"]).select("set", F.size("shingles").alias("n"), "wide", "shingles"), "shingles")
+    a, b = (known.select(F.col("set").alias(x), F.col("n").alias(f"{x}_n"), F.col("wide").alias(f"{x}_wide")) for x in "ab")
+    bits = F.zip_with("a_wide", "b_wide", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(bits, F.lit(0), lambda total, x: total + x)
+    # long sets need more bits; only pairs that still qualify get the shingles themselves
+    pairs = written(pairs.join(a, "a").join(b, "b").where(
+        apart * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)).select("a", "b"), "pairs")
     left = known.select(F.col("set").alias("a"), F.col("shingles").alias("x"))
     right = known.select(F.col("set").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
