@@ -27,7 +27,8 @@ def left_join_nonnull(left: DataFrame, right: DataFrame, keys: list[str]) -> Dat
     has_keys = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     salt = F.when(has_keys, F.lit(0)).otherwise(F.pmod(F.xxhash64(*left.columns), F.lit(NULL_KEY_SPREAD)))
     salted = left.withColumn("_null_salt", salt.cast("int"))
-    target = right.withColumn("_null_salt", F.lit(0))
+    # always 0, but not a constant to the optimizer, which would take a constant out of the shuffle key
+    target = right.withColumn("_null_salt", F.pmod(F.hash(*keys), F.lit(1)))
     return salted.join(target, keys + ["_null_salt"], "left").drop("_null_salt")
 
 

@@ -187,7 +187,7 @@ def silver_build(spark: SparkSession, root: str) -> DataFrame:
     _ensure_bronze(spark, root, lake)
     b = BronzeBuild(spark, root, lake)
     rows = _write_and_count(
-        {"store_clean": b.store_clean, "sensor_clean": b.sensor_clean, "sales_weather": b.sales_weather}, lake.silver
+        {"store_clean": b.store_clean, "sensor_clean": b.sensor_clean.drop("doc_id"), "sales_weather": b.sales_weather}, lake.silver
     )
     return _status_rows(spark, rows)
 
@@ -196,8 +196,9 @@ def _ensure_bronze(spark: SparkSession, root: str, lake: Lake) -> None:
     needed = list(RELATIONAL_TABLES) + ["sensor_sites", BRONZE_READINGS]
     missing = [t for t in needed if not _readable(spark, lake.bronze(t))]
     if missing:
-        bronze_relational_snapshot(spark, root).collect()
-        bronze_document_snapshot(spark, root).collect()
+        rows = bronze_relational_snapshot(spark, root).collect() + bronze_document_snapshot(spark, root).collect()
+        if failed := [r["table_name"] for r in rows if r["status"] != "ok"]:
+            raise RuntimeError(f"ingest failed for {', '.join(failed)}; Silver stays as it was")
 
 
 def _readable(spark: SparkSession, path: str) -> bool:

@@ -55,6 +55,11 @@ def _content_key(rows: DataFrame) -> tuple:
     return (r["n"], str(r["s"]))
 
 
+#: Partitions of the training rows.  The forest draws its samples per partition, so
+#: the same rows give the same model on any cluster only if this stays the same.
+TRAIN_PARTITIONS = 8
+
+
 def fit_and_score_rows(spark: SparkSession, fact: DataFrame, params: m.ForestParams = m.ForestParams()):
     """(model, rows with features, training columns and is_test) for a sales fact.
 
@@ -71,8 +76,7 @@ def fit_and_score_rows(spark: SparkSession, fact: DataFrame, params: m.ForestPar
         feats = m.holdout_split(m.model_features(ts))
         rows = feats.join(ts.select("store_id", "day", "channel_id", "rain_avg", "rain_max", "weekday", "month"),
                           ["store_id", "day", "channel_id"])
-        # one partition per task slot: the forest makes many passes, each one task per partition
-        n = spark.sparkContext.defaultParallelism
+        n = TRAIN_PARTITIONS
         rows = rows.repartition(n, "store_id", "day", "channel_id").sortWithinPartitions("store_id", "day", "channel_id")
         rows = rows.checkpoint(eager=True)
         content = (spark.sparkContext.applicationId, params, n, _content_key(rows))

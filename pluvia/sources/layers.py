@@ -7,6 +7,7 @@ passed).  Writers are distributed: every executor writes its own files.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,21 +20,36 @@ AUDIT_SCHEMA = StructType(
 )
 
 
+#: Start of the names of version folders; they sort by time.
+VERSION = "version-"
+
+
 class SchemaMismatchError(ValueError):
     """Raised when an overwrite would change a table's schema."""
 
 
-def table_scan(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Current contents of a layer table."""
-    return spark.read.format(fmt).load(path)
+def _current(spark: SparkSession, path: str, fmt: str) -> str | None:
+    """The folder with a table's current rows, or None when there is no such table.
+
+    Every write of a plain-file table is a new version folder; the newest one
+    whose write finished (it has the success mark) is current.  Versions stay, so
+    earlier results and catalog entries remain readable.  Storage errors are raised.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(folder):
+        return None
+    names = [s.getPath().getName() for s in store.listStatus(folder)]
+    if fmt == "delta" or not any(n.startswith(VERSION) for n in names):
+        return path if names else None
+    done = [n for n in names if n.startswith(VERSION) and store.exists(jvm.org.apache.hadoop.fs.Path(folder, f"{n}/_SUCCESS"))]
+    return f"{path}/{max(done)}" if done else None
 
 
-def _exists(spark: SparkSession, path: str, fmt: str) -> bool:
-    try:
-        spark.read.format(fmt).load(path).schema
-        return True
-    except Exception:
-        return False
+def table_scan(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """Current contents of a layer table."""
+    return spark.read.format(fmt).load(_current(spark, path, fmt) or path)
 
 
 def _schema_key(schema: StructType) -> list[tuple[str, str]]:
@@ -47,7 +63,7 @@ def table_overwrite(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partiti
     the old rows readable.  Returns the table as read back.
     """
     spark = df.sparkSession
-    if _exists(spark, path, fmt):
+    if _current(spark, path, fmt):
         old = table_scan(spark, path, fmt).schema
         if _schema_key(old) != _schema_key(df.schema):
             raise SchemaMismatchError(f"schema of {path} is {old.simpleString()}, refusing {df.schema.simpleString()}")
@@ -62,30 +78,34 @@ def table_replace(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition
 
 
 def _write(df: DataFrame, path: str, fmt: str, partition_by: list[str] | None, replace_schema: bool = False) -> None:
-    w = df.write.format(fmt).mode("overwrite")
-    if replace_schema and fmt == "delta":
-        w = w.option("overwriteSchema", "true")
+    w = df.write.format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.save(path)
+    if fmt != "delta":
+        w.save(f"{path}/{VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+        return
+    if replace_schema:
+        w = w.option("overwriteSchema", "true")
+    w.mode("overwrite").save(path)
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, str], fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Register layer tables in the catalog under the given names, replacing earlier entries.
 
-    Each entry points at the layer table's files (an external table), so
-    publishing copies no data however large the table.  An earlier external
-    entry of the same name is replaced; a managed table of that name is left
-    alone and reported as an error.  Returns (table_name, rows) counted back
+    Each entry points at the current version of the layer table's files (an
+    external table), so publishing copies no data however large the table.  An
+    earlier external entry of the same name is dropped; an earlier managed table is
+    renamed to ``<name>_replaced_<number>``, which keeps its data.  Returns (table_name, rows) counted back
     through the catalog.
     """
     counts = []
     for name, path in tables.items():
         if spark.catalog.tableExists(name):
             if spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is a managed table; refusing to replace it (that would delete its data)")
-            spark.sql(f"DROP TABLE {name}")  # an external entry: only the catalog entry goes
-        spark.catalog.createTable(name, path=path, source=fmt)
+                spark.sql(f"ALTER TABLE {name} RENAME TO {name}_replaced_{time.time_ns()}")
+            else:
+                spark.sql(f"DROP TABLE {name}")  # an external entry: only the catalog entry goes
+        spark.catalog.createTable(name, path=_current(spark, path, fmt) or path, source=fmt)
         counts.append(spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
     return _union_all(counts)
 
@@ -111,8 +131,3 @@ def _union_all(dfs: list[DataFrame]) -> DataFrame:
     for d in dfs[1:]:
         out = out.unionByName(d)
     return out
-
-
-def scratch_path(base: str, name: str) -> str:
-    """A fresh, never reused folder name under ``base`` for intermediate results."""
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
