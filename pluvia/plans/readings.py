@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pluvia.functions.parse import object_id_time
 from pluvia.operators import clean
@@ -11,6 +12,7 @@ from pluvia.plans.build import SourceBuild, chain_sql
 from pluvia.sources import documents
 
 LATE_AFTER_SECONDS = 24 * 3600
+YEAR = 2024
 
 
 def reading_docs_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -103,6 +105,28 @@ def late_reading_restatement(spark: SparkSession, root: str) -> DataFrame:
     return out.where(F.col("late_readings") > 0)
 
 
+def sensor_gap_days(spark: SparkSession, root: str, year: int = YEAR) -> DataFrame:
+    """Days of ``year`` without a clean reading of a registered sensor, with the outage each belongs to.
+
+    A sensor's days are collected as a set, which holds a year's days at most.
+    """
+    b = SourceBuild(spark, root)
+    day = F.to_date("ts")
+    seen = b.reading_clean.select(F.col("sensor_id").cast("bigint").alias("sensor_id"), day.alias("day"))
+    seen = seen.where(F.year("day") == year).groupBy("sensor_id").agg(F.collect_set("day").alias("seen"))
+    sensors = b.src.sensor_sites.where("id IS NOT NULL").select(F.col("id").alias("sensor_id")).distinct()
+    calendar = F.sequence(F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(year), F.lit(12), F.lit(31)))
+    gaps = sensors.join(seen, "sensor_id", "left").select(
+        "sensor_id", F.explode(F.array_except(calendar, F.coalesce("seen", F.array().cast("array<date>")))).alias("day")
+    )
+    # consecutive days less their rank give one date per outage
+    rank = F.row_number().over(Window.partitionBy("sensor_id").orderBy("day"))
+    outage = Window.partitionBy("sensor_id", "run")
+    return gaps.withColumn("run", F.date_sub("day", rank)).select(
+        "sensor_id", "day", F.min("day").over(outage).alias("outage_start"), F.count("day").over(outage).alias("outage_days")
+    )
+
+
 # Reference SQL (DuckDB) for the reading queries; used by the tests as an oracle.
 _INT_RE = r"'^\s*[+-]?[0-9]+\s*$'"
 _DEC_RE = r"'^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$'"
@@ -173,3 +197,17 @@ SELECT sensor_id, CAST(ts AS DATE) AS day,
 FROM arrivals GROUP BY sensor_id, CAST(ts AS DATE)
 HAVING count_if(NOT on_time) > 0
 """)
+
+SENSOR_GAP_DAYS_SQL = chain_sql(f"""
+, gaps AS (
+  SELECT s.id AS sensor_id, CAST(d.day AS DATE) AS day
+  FROM (SELECT DISTINCT id FROM sensor_sites WHERE id IS NOT NULL) s,
+       range(DATE '{YEAR}-01-01', DATE '{YEAR + 1}-01-01', INTERVAL 1 DAY) d(day)
+  WHERE NOT EXISTS (SELECT 1 FROM reading_clean r WHERE r.sensor_id = s.id AND CAST(r.ts AS DATE) = CAST(d.day AS DATE))),
+starts AS (
+  SELECT *, lag(day) OVER (PARTITION BY sensor_id ORDER BY day) IS DISTINCT FROM day - 1 AS first FROM gaps),
+runs AS (SELECT *, sum(CAST(first AS INTEGER)) OVER (PARTITION BY sensor_id ORDER BY day) AS run FROM starts)
+SELECT sensor_id, day, min(day) OVER (PARTITION BY sensor_id, run) AS outage_start,
+       count(*) OVER (PARTITION BY sensor_id, run) AS outage_days
+FROM runs
+""")

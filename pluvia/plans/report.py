@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pluvia.operators import measures
 from pluvia.plans.build import SourceBuild, chain_sql
+from pluvia.plans.sales import store_day_lines_rain
 
 
 def rain_vs_sales_by_region(spark: SparkSession, root: str) -> DataFrame:
@@ -77,6 +78,11 @@ def rain_lag_sales(spark: SparkSession, root: str) -> DataFrame:
     return measures.rain_lag_sales(b.fact_sales, b.daily_rain)
 
 
+def store_day_rain_elasticity(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that a store gains or loses per extra millimetre of daily mean rain, per region."""
+    return measures.rain_elasticity(store_day_lines_rain(spark, root), SourceBuild(spark, root).dim_store)
+
+
 # Reference SQL (DuckDB) for the report queries, over the chain of
 # pluvia.plans.build.SOURCE_CHAIN_SQL; used by the tests as an oracle.
 _IN_PERSON = "count_if(channel_name = 'Presencial')"
@@ -168,3 +174,13 @@ SELECT region_id, region_name, prev_day_rain_band, count(*) AS store_days, CAST(
        sum(lines) / count(*) AS lines_per_store_day
 FROM banded GROUP BY region_id, region_name, prev_day_rain_band
 """)
+
+STORE_DAY_RAIN_ELASTICITY_SQL = chain_sql("""
+, per_day AS (
+  SELECT store_id, count(*) AS lines, max(rain_avg) AS rain
+  FROM sales_weather WHERE store_id IS NOT NULL AND day IS NOT NULL GROUP BY store_id, day)
+SELECT region_id, region_name, count(*) AS store_days,
+       CASE WHEN min(rain) < max(rain) THEN regr_slope(lines, rain) END AS slope
+FROM per_day LEFT JOIN (SELECT DISTINCT store_id, region_id, region_name FROM dim_store) USING (store_id)
+WHERE rain IS NOT NULL GROUP BY region_id, region_name
+""")

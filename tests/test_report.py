@@ -21,6 +21,7 @@ CASES = [
     (report.sales_by_month, report.SALES_BY_MONTH_SQL),
     (report.rain_intensity_sales, report.RAIN_INTENSITY_SALES_SQL),
     (report.rain_lag_sales, report.RAIN_LAG_SALES_SQL),
+    (report.store_day_rain_elasticity, report.STORE_DAY_RAIN_ELASTICITY_SQL),
 ]
 
 

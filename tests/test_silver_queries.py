@@ -17,6 +17,7 @@ CASES = [
     (readings.daily_rain, readings.DAILY_RAIN_SQL),
     (readings.sensor_reading_profile, readings.SENSOR_READING_PROFILE_SQL),
     (readings.late_readings, readings.LATE_READINGS_SQL),
+    (readings.sensor_gap_days, readings.SENSOR_GAP_DAYS_SQL),
     (readings.late_reading_restatement, readings.LATE_READING_RESTATEMENT_SQL),
     (places.store_clean, places.STORE_CLEAN_SQL),
     (places.sensor_clean, places.SENSOR_CLEAN_SQL),
