@@ -182,7 +182,9 @@ def read_archives(files: DataFrame, with_payload: bool = True) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], schema=schema)
 
-    return files.select("path").repartition(F.col("path")).mapInArrow(read, CHUNKS)
+    # a stated number keeps adaptive execution from merging the short list of paths into one task
+    parts = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("path").repartition(parts, "path").mapInArrow(read, CHUNKS)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
