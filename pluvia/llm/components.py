@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvia.llm.tables import written
+from pluvia.llm.tables import discard, written
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -46,7 +46,8 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
             F.explode(F.array(F.struct(F.col("node").alias("hi"), F.col("low").alias("lo")),
                               F.struct(F.col("neighbour").alias("hi"), F.col("low").alias("lo")))).alias("e")
         ).select("e.hi", "e.lo").where("hi <> lo")
-        stars = written(small.distinct(), "component-edges")
+        last, stars = stars, written(small.distinct(), "component-edges")
+        discard(last)
         after = _state(stars)
         if after == before:
             break

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pluvia.llm.components import connected_components
-from pluvia.llm.tables import new_name, read_table, written
+from pluvia.llm.tables import discard, new_name, read_table, written
 from pluvia.operators.joins import broadcast_if_small
 
 #: Shingles whose frequency is broadcast at most, to order the others before them.
@@ -152,6 +152,7 @@ def frequent_shingles(docs: DataFrame, text_col: str, width: int) -> tuple[np.nd
         least = 1 << power
     top = counts.where(F.col("count") >= least).toArrow()
     tokens, number = top["token"].to_numpy(), top["count"].to_numpy()
+    discard(counts)
     order = np.argsort(tokens)
     return tokens[order], number[order]
 
@@ -204,9 +205,9 @@ def _linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, wi
     a, b = (sizes.select(F.col("set").alias(x), F.struct("n", *PARITY).alias(f"{x}_size")) for x in "ab")
     differ = sum(F.bit_count(F.col(f"a_size.{p}").bitwiseXOR(F.col(f"b_size.{p}"))) for p in PARITY)
     near = differ * (100 + percent) <= (F.col("a_size.n") + F.col("b_size.n")) * (100 - percent)
-    pairs = written(pairs.join(a, "a").join(b, "b").where(near).select("a", "b"), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    owners = broadcast_if_small(written(sets.join(wanted, "set").groupBy("set").agg(F.min("id").alias("id")), "owners"))
+    close = written(pairs.join(a, "a").join(b, "b").where(near).select("a", "b"), "pairs")
+    wanted = close.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    owners = written(sets.join(wanted, "set").groupBy("set").agg(F.min("id").alias("id")), "owners")
 
     def arrays(batches):
         shingler = Shingler(width)
@@ -219,19 +220,21 @@ def _linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, wi
             )
 
     # a repeated id may stand for several texts; only the one that has the set counts
-    known = written(docs.join(owners, "id").select("set", "text").mapInArrow(arrays, "set long, own long, wide array<long>, shingles array<long>")
+    known = written(docs.join(broadcast_if_small(owners), "id").select("set", "text").mapInArrow(arrays, "set long, own long, wide array<long>, shingles array<long>")
                     .where("set = own").dropDuplicates(["set"]).select("set", F.size("shingles").alias("n"), "wide", "shingles"), "shingles")
     a, b = (known.select(F.col("set").alias(x), F.col("n").alias(f"{x}_n"), F.col("wide").alias(f"{x}_wide")) for x in "ab")
     bits = F.zip_with("a_wide", "b_wide", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     apart = F.aggregate(bits, F.lit(0), lambda total, x: total + x)
     # long sets need more bits; only pairs that still qualify get the shingles themselves
-    pairs = written(pairs.join(a, "a").join(b, "b").where(
+    closer = written(close.join(a, "a").join(b, "b").where(
         apart * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)).select("a", "b"), "pairs")
     left = known.select(F.col("set").alias("a"), F.col("shingles").alias("x"))
     right = known.select(F.col("set").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
-    return written(pairs.join(left, "a").join(right, "b").where(
+    links = written(closer.join(left, "a").join(right, "b").where(
         both * (100 + percent) >= (F.size("x") + F.size("y")) * percent).select("a", "b"), "links")
+    discard(close, owners, known, closer)
+    return links
 
 
 def link_similar(docs: DataFrame, percent: int, width: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -264,6 +267,7 @@ def link_similar(docs: DataFrame, percent: int, width: int, id_col: str = "doc_i
         shared.join(groups, "set", "left").join(parity, "set")
         .select("token", "set", "n", "place", *PARITY, F.coalesce("component", "set").alias("group")), "members"
     )
+    discard(shared)
     matrix = member.groupBy("token", "group", "n").agg(
         F.min("place").alias("first"), F.max("place").alias("last"),
         *(F.bit_or(p).alias(f"any_{p}") for p in PARITY), *(F.bit_and(p).alias(f"all_{p}") for p in PARITY))
@@ -285,6 +289,7 @@ def link_similar(docs: DataFrame, percent: int, width: int, id_col: str = "doc_i
         & (differ * (100 + percent) <= (F.col("n") + F.col("other_n")) * (100 - percent))
     ).select(F.col("set").alias("a"), "b").distinct()
     more = _linked(texts, sets, pairs, percent, width)
+    discard(member)
 
     whole = connected_components(links.union(more), "a", "b").select(F.col("node").alias("set"), "component")
     named = sets.join(whole, "set", "left").withColumn("class", F.coalesce("component", "set"))
