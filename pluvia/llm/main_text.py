@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvia.llm.tables import read_table
+from pluvia.llm.tables import read_table, written
 from pluvia.llm.url_blocks import url_host
 
-#: Pages of a host on which a subtree must occur to count as template.
+#: Pages of a host with different texts on which a subtree must occur to count as template.
 TEMPLATE_PAGES = 5
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -53,6 +53,10 @@ NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""",
 NAME = re.compile(r"[a-z0-9]+")
 
 
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(errors="replace"), digest_size=8).digest(), "big", signed=True)
+
+
 class _Node:
     __slots__ = ("tag", "dropped", "main", "start", "subtree")
 
@@ -106,7 +110,7 @@ class PageBlocks:
     def _close_to(self, depth: int) -> None:
         for node in self.open[depth:]:
             if node.tag in CONTAINER:
-                node.subtree = int.from_bytes(blake2b("\0".join(self.seen[node.start:]).encode(errors="replace"), digest_size=8).digest(), "big", signed=True)
+                node.subtree = _hash("\0".join(self.seen[node.start:]))
                 self.containers.append(node)
         del self.open[depth:]
 
@@ -142,52 +146,78 @@ class PageBlocks:
                 self._close_to(depth)
                 break
 
+    def content(self) -> list[tuple[str, _Node, list[_Node]]]:
+        """The blocks of the article, or of the whole page if it marks none."""
+        left = [b for b in self.blocks if not b[1].dropped]
+        return [b for b in left if b[1].main] or left
+
 
-def page_subtrees(html: str) -> set[int]:
-    """Hashes of the container elements of a page."""
-    return {n.subtree for n in PageBlocks(html).containers}
+def page_subtrees(html: str) -> tuple[int, dict[int, bool]]:
+    """A hash of the page's text, and for the hash of each container element whether it holds any of that text."""
+    page = PageBlocks(html)
+    content = page.content()
+    filled = {n.subtree for _, _, around in content for n in around}
+    return _hash("\n".join(text for text, _, _ in content)), {n.subtree: n.subtree in filled for n in page.containers}
 
 
 def main_text(html: str, template: Collection[int] = ()) -> str:
     """The blocks of the article, or of the whole page if it marks none, joined by newlines.
 
-    ``template`` holds hashes of subtrees to delete.  One that has over half of
-    the text that is left is kept: then the page itself was repeated.
+    ``template`` holds hashes of subtrees to delete, the shortest first.  One that
+    has over half of the text that is left is kept: it is what the page is about.
     """
-    left = [(text, node, around) for text, node, around in PageBlocks(html).blocks if not node.dropped]
-    if any(node.main for _, node, _ in left):
-        left = [b for b in left if b[1].main]
-    total = sum(len(b[0]) for b in left)
-    for subtree in template:
-        inside = [any(n.subtree == subtree for n in around) for _, _, around in left]
-        if 2 * sum(len(b[0]) for b, i in zip(left, inside) if i) <= total:
-            left = [b for b, i in zip(left, inside) if not i]
-    return "\n".join(text for text, _, _ in left)
+    left = dict(enumerate(PageBlocks(html).content()))
+    template, inside = set(template), {}
+    for i, (_, _, around) in left.items():
+        for subtree in {n.subtree: None for n in around if n.subtree in template}:
+            inside.setdefault(subtree, []).append(i)
+
+    def size(blocks: Collection[int]) -> int:
+        return sum(len(left[i][0]) for i in blocks if i in left)
+
+    total = size(left)
+    for blocks in sorted(inside.values(), key=size):
+        if 2 * (held := size(blocks)) <= total:
+            total -= held
+            for i in blocks:
+                left.pop(i, None)
+    return "\n".join(text for text, _, _ in left.values())
 
 
 def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html).
 
-    Null or empty html and pages without content give an empty text.  Pages
-    without a host are compared with each other.
+    A subtree is template when ``template_pages`` pages of its host with different
+    texts have it.  Null or empty html and pages without content give an empty
+    text.  Pages without a host are compared with each other.
     """
     source = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), url_host(F.col("url")).alias("host"))
     source = source.withColumn("page", F.xxhash64("host", "html"))
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(h, p, s) for h, p, html in zip(*(c.to_pylist() for c in batch.columns)) for s in page_subtrees(html)]
+            rows = []
+            for host, page, html in zip(*(c.to_pylist() for c in batch.columns)):
+                text, found = page_subtrees(html)
+                rows += [(host, page, text, subtree, filled) for subtree, filled in found.items()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*rows) if rows else ([], [], []), (pa.string(), pa.int64(), pa.int64()))], ["host", "page", "subtree"])
+                zip(*rows) if rows else [[]] * 5, (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_())
+            )], ["host", "page", "text", "subtree", "filled"])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [main_text(h, t or ()) for h, t in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    found = source.select("host", "page", "html").mapInArrow(subtrees, "host string, page long, subtree long")
-    repeated = found.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= template_pages)
-    templates = found.join(repeated, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("template"))
+    found = written(source.select("host", "page", "html").mapInArrow(
+        subtrees, "host string, page long, text long, subtree long, filled boolean"
+    ), "subtrees")
+    # copies of a page have one text and count once
+    repeated = (
+        found.select("host", "subtree", "text").distinct().groupBy("host", "subtree").agg(F.count("*").alias("pages"))
+        .where(F.col("pages") >= template_pages)
+    )
+    templates = found.where("filled").join(repeated, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("template"))
     return source.join(templates, "page", "left").select("page_id", "url", "html", F.sort_array("template").alias("template")).mapInArrow(
         extract, "page_id long, url string, text string"
     )
