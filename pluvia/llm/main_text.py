@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pluvia.llm.tables import read_table, written
 from pluvia.llm.url_blocks import url_host
 
-#: Pages of a host with different texts on which a subtree must occur to count as template.
-TEMPLATE_PAGES = 5
+#: Pages of a host with different texts on which a subtree must occur to count as template, and their least share.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.1
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCK = frozenset(
@@ -184,12 +184,14 @@ def main_text(html: str, template: Collection[int] = ()) -> str:
     return "\n".join(text for text, _, _ in left.values())
 
 
-def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
+def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html).
 
-    A subtree is template when ``template_pages`` pages of its host with different
-    texts have it.  Null or empty html and pages without content give an empty
-    text.  Pages without a host are compared with each other.
+    Pages of one host with the same text count once.  A subtree is template when
+    ``template_pages`` of them have it and these are at least ``template_share`` of all
+    of the host's, so a passage that a few articles of a large site share stays.
+    Null or empty html and pages without content give an empty text.  Pages
+    without a host are compared with each other.
     """
     source = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), url_host(F.col("url")).alias("host"))
     source = source.withColumn("page", F.xxhash64("host", "html"))
@@ -199,7 +201,7 @@ def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) ->
             rows = []
             for host, page, html in zip(*(c.to_pylist() for c in batch.columns)):
                 text, found = page_subtrees(html)
-                rows += [(host, page, text, subtree, filled) for subtree, filled in found.items()]
+                rows += [(host, page, text, None, False), *((host, page, text, subtree, filled) for subtree, filled in found.items())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                 zip(*rows) if rows else [[]] * 5, (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_())
             )], ["host", "page", "text", "subtree", "filled"])
@@ -212,11 +214,13 @@ def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) ->
     found = written(source.select("host", "page", "html").mapInArrow(
         subtrees, "host string, page long, text long, subtree long, filled boolean"
     ), "subtrees")
-    # copies of a page have one text and count once
-    repeated = (
+    # every page has one row without a subtree, which counts the pages of the host
+    counts = (
         found.select("host", "subtree", "text").distinct().groupBy("host", "subtree").agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= template_pages)
     )
+    hosts = counts.where("subtree is null").select("host", F.col("pages").alias("all_pages"))
+    repeated = counts.where("subtree is not null").join(hosts, "host").where(F.col("pages") >= template_share * F.col("all_pages"))
     templates = found.where("filled").join(repeated, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("template"))
     return source.join(templates, "page", "left").select("page_id", "url", "html", F.sort_array("template").alias("template")).mapInArrow(
         extract, "page_id long, url string, text string"
