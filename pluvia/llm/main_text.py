@@ -35,12 +35,17 @@ DROPPED_TAGS = frozenset(
     "aside audio button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg "
     "template textarea title video".split()
 )
+#: Whole class, id or role values; part of a value says little ("with-sidebar", "no-comments", "related-work").
 DROPPED_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies dialog disqus footer gdpr menu modal nav navbar navigation newsletter notice notices "
     "popup promo promoted related reply replies respond search share sharing sidebar social sponsor sponsored subscribe "
-    "subscription toolbar widget".split()
+    "subscription toolbar widget "
+    "ad-banner ad-container ad-slot ad-wrapper adsbygoogle comment-form comment-list comments-area cookie-banner cookie-consent "
+    "cookie-notice main-menu main-nav main-navigation nav-bar nav-menu page-footer related-articles related-posts search-form "
+    "share-buttons side-bar site-footer site-nav site-navigation social-links social-share".split()
 )
+MAIN_NAMES = frozenset("main main-content site-main".split())
 #: Open elements that a start tag closes.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -49,19 +54,29 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 RAW = frozenset("iframe noembed noframes script style textarea title xmp".split())
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S)
 UNFINISHED = re.compile(r"<[a-zA-Z!?/]")
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-NAME = re.compile(r"[a-z0-9]+")
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""")
 
 
 def _hash(text: str) -> int:
     return int.from_bytes(blake2b(text.encode(errors="replace"), digest_size=8).digest(), "big", signed=True)
 
 
+def _names(attributes: str) -> tuple[set[str], set[str]]:
+    """The class and role values of a start tag, and its id values."""
+    names: tuple[set[str], set[str]] = set(), set()
+    for key, value in ATTRIBUTE.findall(attributes):
+        if (key := key.lower()) in ("class", "id", "role"):
+            names[key == "id"].update(value.strip("\"'").lower().split())
+    return names
+
+
 class _Node:
-    __slots__ = ("tag", "dropped", "main", "start", "subtree")
+    """An open element; ``hidden`` if its tag or one around it is never content, ``dropped`` if so or by a name."""
+
+    __slots__ = ("tag", "hidden", "dropped", "main", "start", "subtree")
 
-    def __init__(self, tag: str, dropped: bool, main: bool, start: int):
-        self.tag, self.dropped, self.main, self.start, self.subtree = tag, dropped, main, start, None
+    def __init__(self, tag: str, hidden: bool, dropped: bool, main: bool, start: int):
+        self.tag, self.hidden, self.dropped, self.main, self.start, self.subtree = tag, hidden, dropped, main, start, None
 
 
 class PageBlocks:
@@ -71,7 +86,7 @@ class PageBlocks:
     """
 
     def __init__(self, html: str):
-        self.open: list[_Node] = [_Node("", False, False, 0)]
+        self.open: list[_Node] = [_Node("", False, False, False, 0)]
         self.seen: list[str] = []
         self.containers: list[_Node] = []
         self.blocks: list[tuple[str, _Node, list[_Node]]] = []
@@ -130,12 +145,17 @@ class PageBlocks:
                 if self.open[depth].tag in BLOCK:
                     break
         above = self.open[-1]
-        names = {n for value in NAMED.findall(attributes) for n in NAME.findall(value.lower())} if attributes else set()
+        names, ids = _names(attributes) if attributes else (set(), set())
         # the header of an article holds its title, any other header is the site's
-        dropped = above.dropped or tag in DROPPED_TAGS or (tag == "header" and not above.main) or bool(
-            names & DROPPED_NAMES and tag not in ("html", "body")
-        )
-        self.open.append(_Node(tag, dropped, above.main or (not dropped and (tag in ("article", "main") or "main" in names)), len(self.seen)))
+        hidden = above.hidden or tag in DROPPED_TAGS or (tag == "header" and not above.main)
+        if tag == "main":  # whatever the elements around it are called
+            dropped = hidden
+        else:
+            # in an article, ids are anchors named after its headings
+            named = tag not in ("html", "body", "article") and (names if above.main else names | ids) & DROPPED_NAMES
+            dropped = hidden or above.dropped or bool(named)
+        main = above.main or (not dropped and (tag in ("article", "main") or bool((names | ids) & MAIN_NAMES)))
+        self.open.append(_Node(tag, hidden, dropped, main, len(self.seen)))
         self.seen.append(tag)
 
     def _end_tag(self, tag: str) -> None:
