@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from urllib.parse import urljoin
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +21,13 @@ POLICY = (
     ("block", "net/es/"),
     ("block", "net/fr/"),
 )
-LINK_TAG = r"(?i)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
-HREF = r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)"
-REFRESH = r"(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*\burl\s*=\s*([^\"'\s>]+)"
+LINK_TAG = r"""(?i)<link\b[^>]*\brel\s*=\s*(?:"(?:[^">]*\s)?|'(?:[^'>]*\s)?)?canonical(?=["'\s/>])[^>]*>"""
+REFRESH_TAG = r"""(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?\s*refresh\b[^>]*>"""
+BASE_TAG = r"(?i)<base\b[^>]*\bhref\b[^>]*>"
+#: The address is group 2 and ends at the quote before it, if there is one.
+HREF = r"""(?i)(?<![\w-])href\s*=\s*(["'])?+\s*((?:(?!\1)[^\s>])++)"""
+#: Seconds and then the address, group 3, which may have quotes of its own.
+CONTENT = r"""(?i)(?<![\w-])content\s*=\s*(["'])?+\s*+[\d.]*+\s*+[;,]?+\s*+(?:url\s*=\s*+)?+(["'])?+\s*+((?:(?!\1|\2)[^\s>])++)"""
 
 
 def _after_scheme(url: Column) -> Column:
@@ -43,19 +50,41 @@ def url_key(url: Column) -> Column:
     return F.concat(url_host(url), F.regexp_extract(_after_scheme(url), r"^[^/?#]*([^#]*)", 1))
 
 
+def absolute_url(to: str, page: str) -> str | None:
+    """The address that a link ``to`` on ``page`` leads to; null for schemes without ``://`` and for places in the page."""
+    to = to.replace("&amp;", "&")
+    if re.match(r"[a-z][a-z0-9+.-]*://", to, re.I):
+        return to
+    if not to or re.match(r"#|[a-z][a-z0-9+.-]*:", to, re.I):
+        return None
+    scheme, _, rest = page.partition("://")
+    try:
+        # relative to http, as unknown schemes are not resolved; a host alone means its root
+        joined = urljoin("http://" + re.sub(r"^[^/?#]*(?![^?#])", r"\g<0>/", rest), to)
+    except ValueError:  # not an address
+        return None
+    return scheme + joined.removeprefix("http")
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(source, target) keys of the canonical links and refresh redirects that pages declare."""
     url, html = F.col(url_col), F.col(html_col)
-    targets = F.array(F.regexp_extract(F.regexp_extract(html, LINK_TAG, 0), HREF, 1), F.regexp_extract(html, REFRESH, 1))
-    found = pages.where(url_host(url) != "").select(url.alias("page"), F.explode(targets).alias("to")).where("to <> ''")
-    to = F.replace(F.col("to"), F.lit("&amp;"), F.lit("&"))
-    scheme = F.substring_index("page", "://", 1)
-    absolute = (
-        F.when(F.instr(to, "://") > 0, to)
-        .when(F.startswith(to, F.lit("//")), F.concat(scheme, F.lit(":"), to))
-        .when(F.startswith(to, F.lit("/")), F.concat(scheme, F.lit("://"), url_host(F.col("page")), to))
+    targets = F.concat(
+        F.transform(F.regexp_extract_all(html, F.lit(LINK_TAG), F.lit(0)), lambda tag: F.regexp_extract(tag, HREF, 2)),
+        F.transform(F.regexp_extract_all(html, F.lit(REFRESH_TAG), F.lit(0)), lambda tag: F.regexp_extract(tag, CONTENT, 3)),
     )
-    return found.select(url_key(F.col("page")).alias("source"), url_key(absolute).alias("target")).where("target <> ''")
+    base = F.regexp_extract(F.regexp_extract(html, BASE_TAG, 0), HREF, 2)
+    found = pages.where(url_host(url) != "").select(url.alias("page"), base.alias("base"), F.explode(targets).alias("to")).where("to <> ''")
+
+    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(c.to_pylist() for c in batch.columns))
+            full = [absolute_url(to, absolute_url(base, page) or page) for page, base, to in rows]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(full, pa.string())], ["page", "full"])
+
+    return found.mapInArrow(resolve, "page string, full string").select(
+        url_key(F.col("page")).alias("source"), url_key(F.col("full")).alias("target")
+    ).where("target <> ''")
 
 
 def match_rules(urls: DataFrame, rules: Sequence[tuple[str, str]], host: str, path: str, out: str) -> DataFrame:
