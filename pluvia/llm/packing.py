@@ -38,7 +38,8 @@ class WordTokenizer:
     """Ids of a text from the ids of its words; a word is tokenized once and remembered.
 
     Right for tokenizers that ignore letter case and white space and split
-    punctuation from letters.
+    punctuation from letters.  A text that spells out an added token, such as
+    ``<|endoftext|>``, is tokenized whole, so that it gets that token's id.
     """
 
     #: A private-use character that divides the words of one tokenizer call.
@@ -48,8 +49,9 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
+        self.whole, self.tokenizer = Tokenizer.from_file(path), Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.added = [t.content.encode().lower() for t in self.whole.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
         self.mark = self._encode(self.MARK)
         names = {i: t.removesuffix("</w>") for t, i in self.tokenizer.get_vocab().items()}
@@ -60,7 +62,10 @@ class WordTokenizer:
 
     def ids(self, text: str) -> np.ndarray:
         """The ids of ``text`` without special tokens."""
-        words = text.encode().lower().split()
+        data = text.encode().lower()
+        if any(token in data for token in self.added):
+            return np.array(self.whole.encode(text, add_special_tokens=False).ids, np.uint16)
+        words = data.split()
         known = self.known
         try:
             return np.frombuffer(b"".join([known[w] for w in words]), np.uint16)
