@@ -2,37 +2,35 @@
 
 The search strings are windows of benchmark words.  A shift table over blocks
 of words tells how far the search may jump; where it may not jump, the strings
-that end in that block are compared directly.
+that end in that block are compared directly.  Tables of bounded size are built
+in tasks and kept as files that the tasks over documents load one at a time.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvia.llm.tables import new_name, read_table, written
+from pluvia.llm.tables import new_name, read_table, run_folder
 from pluvia.llm.words import words_of
 
 WINDOW = 10
 BLOCK = 3
-#: Characters of benchmark text that one broadcast search table may cover.
-TABLE_CHARS = 64_000_000
+#: Characters of benchmark text that one search table covers; it takes about 100 times as many bytes of memory.
+TABLE_CHARS = 2_000_000
+RANGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
 class WindowSearch:
     """Multi-string search for windows of words; strings of one length share a shift table."""
 
-    def __init__(self, items: Iterable[tuple[object, str | None]], window: int = WINDOW):
-        strings: dict[int, dict[tuple, set]] = {}
-        for item, text in items:
-            words = tuple(words_of(text))
-            size = min(window, len(words))
-            for i in range(len(words) - size + 1 if size else 0):
-                strings.setdefault(size, {}).setdefault(words[i:i + size], set()).add(item)
+    def __init__(self, strings: dict[int, dict[tuple, set]]):
         self.tables = [(size, *self._table(size, found)) for size, found in strings.items()]
 
     @staticmethod
@@ -63,71 +61,108 @@ class WindowSearch:
                             items |= owners
                     step = 1
                 end += step
-        merged: list[tuple[int, int]] = []
-        for a, b in sorted(ranges):
-            if merged and a <= merged[-1][1]:
-                merged[-1] = (merged[-1][0], max(b, merged[-1][1]))
-            else:
-                merged.append((a, b))
-        return merged, items
-
-
-def search_tables(benchmark: DataFrame, window: int = WINDOW) -> Iterator[WindowSearch]:
-    """Search tables of bounded size that together cover every benchmark item."""
-    items = benchmark.select("item_id", "text")
+        return _merged(ranges), items
+
+
+def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    merged: list[tuple[int, int]] = []
+    for a, b in sorted(ranges):
+        if merged and a <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(b, merged[-1][1]))
+        else:
+            merged.append((a, b))
+    return merged
+
+
+def search_tables(items: Iterable[tuple[object, str | None]], window: int = WINDOW, table_chars: int = TABLE_CHARS) -> Iterator[WindowSearch]:
+    """Search tables that together cover every item; a long item may be spread over several."""
+    strings: dict[int, dict[tuple, set]] = {}
+    chars = 0
+    for item, text in items:
+        words = tuple(words_of(text))
+        size = min(window, len(words))
+        chars += sum(len(w) + 1 for w in words[:size - 1]) if size else 0
+        for i in range(len(words) - size + 1 if size else 0):
+            strings.setdefault(size, {}).setdefault(words[i:i + size], set()).add(item)
+            chars += len(words[i + size - 1]) + 1
+            if chars >= table_chars:
+                yield WindowSearch(strings)
+                strings, chars = {}, 0
+    if strings:
+        yield WindowSearch(strings)
+
+
+def write_tables(benchmark: DataFrame, window: int = WINDOW, table_chars: int = TABLE_CHARS) -> list[str]:
+    """Build the search tables of ``benchmark`` in tasks, each over a part of the items; returns their files."""
+    items, folder = benchmark.select("item_id", "text"), run_folder(benchmark.sparkSession, "search-tables")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = 1 + chars // TABLE_CHARS
-    for k in range(parts):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k) if parts > 1 else items
-        yield WindowSearch(part.toLocalIterator(), window)
 
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(folder)
+        store.create_dir(root, recursive=True)
+        task = TaskContext.get()
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for k, table in enumerate(search_tables(rows, window, table_chars)):
+            name = f"table-{task.partitionId():05d}-{task.taskAttemptId()}-{k}"
+            with store.open_output_stream(f"{root}/{name}", compression=None) as sink:
+                pickle.dump(table, sink, pickle.HIGHEST_PROTOCOL)
+            yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"]})
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, text_col: str = "text") -> DataFrame:
+    return [r.path for r in items.coalesce(1 + chars // table_chars).mapInArrow(build, "path string").collect()]
+
+
+_loaded: dict[str, WindowSearch] = {}
+
+
+def _table(path: str) -> WindowSearch:
+    """The search table of a file; a Python worker keeps only the last one."""
+    if path not in _loaded:
+        _loaded.clear()
+        store, name = fs.FileSystem.from_uri(path)
+        with store.open_input_stream(name, compression=None) as source:
+            _loaded[path] = pickle.loads(source.read())
+    return _loaded[path]
+
+
+def find_passages(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, text_col: str = "text", table_chars: int = TABLE_CHARS
+) -> DataFrame:
     """``docs`` with n_words, ranges (hit word ranges, end exclusive) and items (ids that occur, as sorted strings).
 
     A window is ``window`` consecutive words of an item; a shorter item is one
     window, one without words has none.  Null and empty texts have no words.  Items without an
-    id hit words but are not listed.  A benchmark beyond one search table is
-    searched table by table, so the broadcast stays bounded.
+    id hit words but are not listed.  Each batch of documents is searched table by
+    table, so memory stays bounded however large the benchmark is.
     """
     names = [new_name(docs, x) for x in ("n_words", "ranges", "items")]
-    found = docs.select("*", F.lit(0).cast("long").alias(names[0]),
-                        F.array().cast("array<struct<start:long,end:long>>").alias(names[1]),
-                        F.array().cast("array<string>").alias(names[2]))
-    for k, table in enumerate(search_tables(benchmark, window)):
-        shared = docs.sparkSession.sparkContext.broadcast(table)
-        found = _search_once(written(found, "passages") if k else found, shared, text_col, names)
-    return found
-
-
-def _search_once(docs: DataFrame, shared, text_col: str, names: list[str]) -> DataFrame:
-    at = docs.columns.index(text_col)
-    keep = len(docs.columns) - 3
+    schema = docs.select("*", F.lit(0).cast("long").alias(names[0]),
+                         F.array().cast("array<struct<start:long,end:long>>").alias(names[1]),
+                         F.array().cast("array<string>").alias(names[2])).schema
+    at, paths = docs.columns.index(text_col), write_tables(benchmark, window, table_chars)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
         for batch in batches:
-            counts, ranges, items = [], [], []
-            for text, had, listed in zip(batch.column(at), batch.column(keep + 1), batch.column(keep + 2)):
-                words = words_of(text.as_py())
-                hit, found = table.search(words)
-                counts.append(len(words))
-                ranges.append(_merge(had.as_py(), hit))
-                items.append(sorted(set(listed.as_py()) | {str(i) for i in found if i is not None}))
-            new = [pa.array(x, batch.schema.field(keep + i).type) for i, x in enumerate((counts, ranges, items))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:keep], *new], schema=batch.schema)
-
-    return docs.mapInArrow(scan, docs.schema)
-
-
-def _merge(had: list[dict], hit: list[tuple[int, int]]) -> list[dict]:
-    if had:
-        inside = np.zeros(max(max(r["end"] for r in had), hit[-1][1] if hit else 0) + 2, np.int8)
-        for a, b in [(r["start"], r["end"]) for r in had] + hit:
-            inside[a + 1:b + 1] = 1
-        edges = np.flatnonzero(np.diff(inside)).tolist()
-        hit = list(zip(edges[::2], edges[1::2]))
-    return [{"start": a, "end": b} for a, b in hit]
+            texts = batch.column(at)
+            ranges, items = [[] for _ in texts], [set() for _ in texts]
+            counts = [] if paths else [len(words_of(text.as_py())) for text in texts]
+            for path in paths:
+                table, counts = _table(path), []
+                for i, text in enumerate(texts):
+                    words = words_of(text.as_py())
+                    hit, found = table.search(words)
+                    counts.append(len(words))
+                    if hit:
+                        ranges[i] = _merged(ranges[i] + hit)
+                        items[i] |= found
+                del table  # before the next one is loaded
+            new = [
+                pa.array(counts, pa.int64()),
+                pa.array([[{"start": a, "end": b} for a, b in r] for r in ranges], RANGES),
+                pa.array([sorted({str(x) for x in found if x is not None}) for found in items], pa.list_(pa.string())),
+            ]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *new], [*batch.schema.names, *names])
+
+    return docs.mapInArrow(scan, schema)
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
