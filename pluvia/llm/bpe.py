@@ -32,7 +32,7 @@ from pluvia.llm.tables import new_name, read_table
 #: Added to the code of a word's last character, which has tokens of its own.
 LAST = 0x10000
 #: Words whose ids a task remembers, and documents in one batch of its output.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 600_000
 BATCH_ROWS = 500
 NEVER = 1 << 62
 
@@ -68,12 +68,6 @@ class MergeTables:
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether BPE leaves a border between two tokens that stand side by side."""
-        found = self.pairs.get((left, right))
-        if found is None:
-            found = self.pairs[left, right] = self._border_holds(left, right)
-        return found
-
-    def _border_holds(self, left: int, right: int) -> bool:
         # The pieces next to the border, from single characters to the whole tokens, each with the rank
         # of the merge that takes it up.
         at_left, at_right = self._growth(left, 1), self._growth(right, 0)
@@ -102,16 +96,22 @@ class MergeTables:
     def encode_words(self, words: str) -> list[int]:
         """The token ids of words that stand one behind the other, the last character of each marked."""
         longest: list[int | None] = [None] * (len(words) + 1)
-        lengths, shorter, is_end = self.lengths, self.shorter, self.is_end
+        lengths, shorter, is_end, pairs = self.lengths, self.shorter, self.is_end, self.pairs
         for end, token in self.matcher.iter(words):
             longest[end + 1 - lengths[token]] = token  # later ends are longer matches
         tokens: list[int] = []
         failed: set[int] = set()
         at, token, border_free = 0, longest[0], True
         while at < len(words):
-            while token is not None and (
-                at + lengths[token] in failed or not (border_free or self.compatible(tokens[-1], token))
-            ):
+            while token is not None:
+                if at + lengths[token] not in failed:
+                    if border_free:
+                        break
+                    pair = tokens[-1], token
+                    if pair not in pairs:
+                        pairs[pair] = self.compatible(*pair)
+                    if pairs[pair]:
+                        break
                 token = shorter[token]
             if token is not None:
                 tokens.append(token)
