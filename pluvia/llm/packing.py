@@ -180,7 +180,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     source = docs.select(F.col(id_col), F.coalesce(text_col, F.lit("")).alias(text_col))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _tokenizer(tokenizer_path)
+        words = WordTokenizer(tokenizer_path)  # its memory goes with the task
         done = TaskContext.get().partitionId() << 33
         names, held, tokens = [], [], 0
 
@@ -209,16 +209,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     return source.mapInArrow(pack, f"`{id_col}` {source.schema[0].dataType.simpleString()}, {PIECES}")
 
 
-_loaded: dict[str, WordTokenizer] = {}
-
-
-def _tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of this Python worker, kept between its tasks."""
-    if path not in _loaded:
-        _loaded[path] = WordTokenizer(path)
-    return _loaded[path]
-
-
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed with the word-level BPE of the folder that TOKENIZER_DIR names."""
     return pack_documents(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

@@ -30,6 +30,8 @@ FOLDS = 3
 CATEGORIES = ("quality", "toxic")
 #: Documents without any toxic word stay far below this probability, those with a single one above it.
 THRESHOLD = 0.08
+#: Log odds that stand for certainty.
+SURE = 50.0
 
 
 def features_of(text: str | None) -> set[bytes]:
@@ -100,13 +102,16 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES) -> Ch
 
     At most ``TRAIN_ROWS`` rows are used, picked by a hash of the text.  Rows with
     a null category are left out.  A category that has only one value is
-    predicted as that value.
+    predicted as that value.  Without any labelled row every probability is 0.
     """
     categories = tuple(categories)
-    train = written(
-        labelled.dropna(subset=list(categories)).select(F.coalesce("text", F.lit("")).alias("text"), *categories)
-        .orderBy(F.xxhash64("text"), "text").limit(TRAIN_ROWS).repartition(8), "labelled"
-    )
+    rows = labelled.dropna(subset=list(categories)).select(F.coalesce("text", F.lit("")).alias("text"), *categories)
+    digest = F.xxhash64("text")
+    # only digests are sorted; the texts of those that are picked follow
+    last = rows.select(digest.alias("digest")).orderBy("digest").limit(TRAIN_ROWS).agg(F.max("digest")).first()[0]
+    if last is None:
+        return Chain(categories, {}, tuple((0.0,) * i for i in range(len(categories))), (-SURE,) * len(categories))
+    train = written(rows.where(digest <= last).limit(TRAIN_ROWS).repartition(8), "labelled")
     vocabulary = _vocabulary(train, categories)
     place = {f: i for i, f in enumerate(vocabulary)}
     size = len(vocabulary)
@@ -117,16 +122,17 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES) -> Ch
         return Vectors.sparse(size + len(fed), [*found, *range(size, size + len(fed))], [1.0] * len(found) + list(fed))
 
     data = train.withColumn("fold", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(FOLDS)))
-    weights, fed, intercepts = [], [], []
+    weights, fed, intercepts, held = [], [], [], []
     for i, category in enumerate(categories):
         earlier = [f"p{j}" for j in range(i)]
         data = data.withColumn("x", vector("text", *earlier)).withColumn("y", F.col(category).cast("double")).persist()
-        model = _fit(data)
+        held.append(data)
+        model = _fit(data, size + i)
         weights.append([float(w) for w in model[0][:size]])
         fed.append(tuple(float(w) for w in model[0][size:]))
         intercepts.append(model[1])
         if i + 1 < len(categories):
-            folds = [_fit(data.where(F.col("fold") != k)) for k in range(FOLDS)]
+            folds = [_fit(data.where(F.col("fold") != k), size + i) for k in range(FOLDS)]
 
             @F.udf("double")
             def held_out(x, fold, folds=folds):
@@ -135,14 +141,22 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES) -> Ch
                 return 1 / (1 + math.exp(-max(min(total, 500), -500)))
 
             data = data.withColumn(f"p{i}", held_out("x", "fold"))
+    for data in held:
+        data.unpersist()
     used = {f: w for f, w in zip(vocabulary, zip(*weights)) if any(w)}
     return Chain(categories, used, tuple(fed), tuple(intercepts))
 
 
-def _fit(data: DataFrame) -> tuple[list[float], float]:
-    """Coefficients and intercept of a sparse logistic regression."""
+def _fit(data: DataFrame, size: int) -> tuple[list[float], float]:
+    """Coefficients and intercept of a sparse logistic regression over ``size`` features.
+
+    Rows of one kind only, or none, give a constant: that kind, or an even chance.
+    """
+    low, high = data.agg(F.min("y"), F.max("y")).first()
+    if low == high or not size:
+        return [0.0] * size, 0.0 if low != high or low is None else SURE if low else -SURE
     model = LogisticRegression(featuresCol="x", labelCol="y", maxIter=50, regParam=0.002, elasticNetParam=1.0).fit(data.select("x", "y"))
-    return model.coefficientMatrix.toArray()[0].tolist(), max(min(float(model.interceptVector[0]), 50.0), -50.0)
+    return model.coefficientMatrix.toArray()[0].tolist(), max(min(float(model.interceptVector[0]), SURE), -SURE)
 
 
 def score_texts(docs: DataFrame, chain: Chain, text_col: str = "text", prefix: str = "p_") -> DataFrame:
