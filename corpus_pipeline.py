@@ -15,7 +15,7 @@ from pluvia.llm.decontaminate import find_passages
 from pluvia.llm.exact_dedup import drop_exact_duplicates
 from pluvia.llm.packing import pack_documents
 from pluvia.llm.similar import drop_similar
-from pluvia.llm.tables import read_table, written
+from pluvia.llm.tables import discard, read_table, written
 from pluvia.llm.toxicity import drop_toxic, fit_chain, label_documents
 
 
@@ -35,7 +35,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a benchmark passage of ten words."""
+    """Documents that hold no passage of ten words from a benchmark item, nor a shorter item as a whole."""
     found = find_passages(docs, read_table(spark, sf_dir, "benchmark"))
     ranges = found.columns[len(docs.columns) + 1]
     return found.where(F.size(ranges) == 0).select(*docs.columns)
@@ -56,8 +56,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the table of documents; each result is written before the next stage reads it."""
-    docs = read_table(spark, sf_dir, "documents")
+    """All stages over the table of documents; each result is written before the next stage reads it.
+
+    A stage's input is removed once its result is written.  Null texts count as
+    empty: one of the empty documents stays and is packed as an end mark alone.  An
+    empty table of documents gives no pieces, and without labels no document is toxic.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        if previous is not None:
+            discard(previous)
+        previous = docs
     return docs
