@@ -26,7 +26,7 @@ from pluvia.operators.joins import broadcast_if_small
 #: Shingles whose frequency is broadcast at most, to order the others before them.
 FREQUENT = 500_000
 #: Shingles counted at a time within a task.
-COUNT_BLOCK = 4_000_000
+COUNT_BLOCK = 1_000_000
 
 PARITY = ("p0", "p1", "p2", "p3")
 _BASE = 0x9E3779B97F4A7C15
