@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvia.operators.joins import left_join_nonnull
-from pluvia.operators.nearest import nearest_candidates, pick_lowest
+from pluvia.operators.nearest import nearest_candidates, top_rank_per_group
 
 SALE_LINE_COLUMNS = ("sale_id", "store_id", "invoice_id", "sold_at", "day", "product_id", "channel_id")
 SALES_WEATHER_COLUMNS = SALE_LINE_COLUMNS + (
@@ -76,14 +76,14 @@ def nearest_sensor_all_ties(store_clean: DataFrame, sensor_clean: DataFrame) ->
     sensor_doc_id and min_distance_km for audits.
     """
     cand = nearest_candidates(store_points(store_clean), sensor_points(sensor_clean))
-    return pick_lowest(cand, ["store_id", "sensor_id"], ["sensor_doc_id", "s_lat", "s_lon", "sensor_name"])
+    return top_rank_per_group(cand, ["store_id", "sensor_id"], ["sensor_doc_id", "s_lat", "s_lon", "sensor_name"], ties="first")
 
 
 def nearest_sensor(store_clean: DataFrame, sensor_clean: DataFrame, ties: DataFrame | None = None) -> DataFrame:
     """One sensor per store: the nearest, ties broken by lowest sensor id then document id."""
     if ties is None:
         ties = nearest_sensor_all_ties(store_clean, sensor_clean)
-    return pick_lowest(ties, ["store_id"], ["sensor_id", "sensor_doc_id", "s_lat", "s_lon", "sensor_name"])
+    return top_rank_per_group(ties, ["store_id"], ["sensor_id", "sensor_doc_id", "s_lat", "s_lon", "sensor_name"], ties="first")
 
 
 def attach_sensor(lines: DataFrame, nearest: DataFrame) -> DataFrame:

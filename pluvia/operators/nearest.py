@@ -91,12 +91,15 @@ def nearest_candidates(
     stores: DataFrame,
     sensors: DataFrame,
     start_level: int | None = None,
+    within: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every sensor document within TIE_TOLERANCE_KM of each store's smallest distance.
 
     ``stores`` needs store_id, store_lat, store_lon; ``sensors`` needs
     sensor_doc_id, s_lat, s_lon.  Other columns of both are carried along.
     Adds distance_km and min_distance_km.  Stores without any sensor are absent.
+    With ``within``, columns of both sides that are never NULL, a store has a row per
+    value and is matched to the sensors with the same value only, such as those of one day.
     """
     spark = stores.sparkSession
     ensure_checkpoint_dir(spark)
@@ -105,7 +108,7 @@ def nearest_candidates(
     sensors_c = _with_canonical(sensors, "s_lat", "s_lon")
     pending = _with_canonical(stores, "store_lat", "store_lon")
     store_cols = stores.columns
-    sensor_cols = sensors.columns
+    sensor_cols = [c for c in sensors.columns if c not in within]
     rounds: list[DataFrame] = []
     for level in range(start_level, 0, -1):
         n = 2**level
@@ -120,20 +123,20 @@ def nearest_candidates(
         probe = probe.withColumn("_k", F.explode(keys)).where((F.col("_k.ky") >= 0) & (F.col("_k.ky") < n_lat))
         probe = probe.select(*store_cols, "_clat", "_clon", "_safe", F.col("_k.kx").alias("_kx"), F.col("_k.ky").alias("_ky"))
         scx, scy, _, _ = _cell(F.col("_clat"), F.col("_clon"), level)
-        cells = sensors_c.select(*sensor_cols, scx.alias("_kx"), scy.alias("_ky"))
+        cells = sensors_c.select(*within, *sensor_cols, scx.alias("_kx"), scy.alias("_ky"))
         # a left join keeps stores whose block holds no sensor, so they stay pending
-        cand = probe.join(cells, ["_kx", "_ky"], "left").drop("_kx", "_ky")
+        cand = probe.join(cells, [*within, "_kx", "_ky"], "left").drop("_kx", "_ky")
         cand = cand.withColumn(
             "distance_km", haversine_km(F.col("store_lat"), F.col("store_lon"), F.col("s_lat"), F.col("s_lon"))
         )
-        by_store = Window.partitionBy("store_id")
+        by_store = Window.partitionBy("store_id", *within)
         cand = cand.withColumn("min_distance_km", F.min("distance_km").over(by_store))
         accepted = F.coalesce(F.col("min_distance_km") + ACCEPT_MARGIN_KM < F.col("_safe"), F.lit(False))
         is_tie = F.col("distance_km") <= F.col("min_distance_km") + TIE_TOLERANCE_KM
         first = F.row_number().over(by_store.orderBy("distance_km")) == 1
         cand = cand.withColumn("_ok", accepted).withColumn("_tie", is_tie).withColumn("_first", first)
         cand = cand.where((F.col("_ok") & F.col("_tie")) | (~F.col("_ok") & F.col("_first"))).drop("_tie", "_first")
-        cand = cand.checkpoint(eager=True)
+        cand = cand.select(*store_cols, *[c for c in cand.columns if c not in store_cols]).checkpoint(eager=True)
         rounds.append(cand.where("_ok").drop("_safe", "_ok", "_clat", "_clon"))
         pending = cand.where(~F.col("_ok")).select(*store_cols, "_clat", "_clon")
         if pending.isEmpty():
@@ -144,12 +147,6 @@ def nearest_candidates(
     return result
 
 
-def pick_lowest(candidates: DataFrame, partition: list[str], order: list[str]) -> DataFrame:
-    """Keep the first row per ``partition`` by ``order`` (a unique tie-breaker)."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return candidates.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
 def top_rank_per_group(df: DataFrame, by: list[str], order: list, ties: str = "all") -> DataFrame:
     """The first rows of each group by ``order``: every tied first row (``ties="all"``) or one.
 

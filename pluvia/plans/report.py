@@ -6,11 +6,27 @@ which has the same rows (see pluvia.operators.star.fact_lines).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pluvia.operators import measures
+from pluvia.operators import measures, slicing, star
+from pluvia.operators import model as sales_model
+from pluvia.operators.slicing import Request
 from pluvia.plans.build import SourceBuild, chain_sql
 from pluvia.plans.sales import store_day_lines_rain
+from pluvia.sources.lake import lake_for
+from pluvia.sources.layers import table_replace
+
+#: The standing requests of the report.
+REPORT_REQUESTS = (
+    Request(1, "lines", ("size_id", "quarter")),
+    Request(2, "lines", ("region_name",), {"channel_name": "En línea", "weekday": 7}),
+    Request(3, "mean_rain", ("product_name",), {"quarter": 2}),
+    Request(4, "mean_distance_km", ("month", "channel_name")),
+    Request(5, "actual_total", ("region_name",)),
+    Request(6, "actual_total", ("weekday",)),
+)
 
 
 def rain_vs_sales_by_region(spark: SparkSession, root: str) -> DataFrame:
@@ -83,6 +99,24 @@ def store_day_rain_elasticity(spark: SparkSession, root: str) -> DataFrame:
     return measures.rain_elasticity(store_day_lines_rain(spark, root), SourceBuild(spark, root).dim_store)
 
 
+def _dimensions(b: SourceBuild) -> dict[str, DataFrame]:
+    """The dimensions by name; the calendar comes from the sale days alone, which needs no rain."""
+    return {"dim_date": star.dim_date(b.sale_lines), "dim_product": b.dim_product, "dim_store": b.dim_store, "dim_channel": b.dim_channel}
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Report measures for every combination of date, store, channel and product attributes; written to Gold."""
+    b = SourceBuild(spark, root)
+    return table_replace(slicing.sales_cube(b.fact_sales, _dimensions(b)), lake_for(spark, root).gold("sales_cube"))
+
+
+def star_requests(spark: SparkSession, root: str, requests: Sequence[Request] = REPORT_REQUESTS) -> DataFrame:
+    """Answers to a list of report requests, each with a measure, attributes and filters."""
+    b = SourceBuild(spark, root)
+    actual = sales_model.model_features(sales_model.training_set(b.fact_sales)).withColumnRenamed("label", "actual")
+    return slicing.answer_requests({"sales": b.fact_sales, "predictions": actual}, _dimensions(b), requests)
+
+
 # Reference SQL (DuckDB) for the report queries, over the chain of
 # pluvia.plans.build.SOURCE_CHAIN_SQL; used by the tests as an oracle.
 _IN_PERSON = "count_if(channel_name = 'Presencial')"
@@ -184,3 +218,35 @@ SELECT region_id, region_name, count(*) AS store_days,
 FROM per_day LEFT JOIN (SELECT DISTINCT store_id, region_id, region_name FROM dim_store) USING (store_id)
 WHERE rain IS NOT NULL GROUP BY region_id, region_name
 """)
+
+_NAMED_FACT = """
+, named AS (
+  SELECT CAST(quarter(f.day) AS INTEGER) AS quarter, CAST(dayofweek(f.day) + 1 AS INTEGER) AS weekday, CAST(month(f.day) AS INTEGER) AS month,
+         f.region_name, f.size_id, c.name AS channel_name, p.name AS product_name, f.rain_avg, f.distance_km
+  FROM fact_sales f LEFT JOIN channels c ON f.channel_id = c.id LEFT JOIN products p ON f.product_id = p.id)
+"""
+
+SALES_CUBE_SQL = chain_sql(_NAMED_FACT + """
+SELECT concat_ws(',', CASE WHEN grouping(quarter) = 0 THEN 'quarter' END, CASE WHEN grouping(weekday) = 0 THEN 'weekday' END,
+                 CASE WHEN grouping(region_name) = 0 THEN 'region_name' END,
+                 CASE WHEN grouping(channel_name) = 0 THEN 'channel_name' END,
+                 CASE WHEN grouping(product_name) = 0 THEN 'product_name' END) AS sliced_by,
+       quarter, weekday, region_name, channel_name, product_name,
+       count(*) AS lines, avg(rain_avg) AS mean_rain, avg(distance_km) AS mean_distance_km
+FROM named GROUP BY CUBE (quarter, weekday, region_name, channel_name, product_name)
+""")
+
+STAR_REQUESTS_SQL = chain_sql(_NAMED_FACT + """
+, actual AS (
+  SELECT store_id, count(sale_id) AS actual FROM fact_sales
+  WHERE store_id IS NOT NULL AND day IS NOT NULL AND region_id IS NOT NULL AND size_id IS NOT NULL
+    AND channel_id IS NOT NULL AND rain_avg IS NOT NULL AND rain_max IS NOT NULL
+  GROUP BY store_id)
+SELECT CAST(1 AS INTEGER) AS request_id, CAST(size_id AS VARCHAR) AS member_1, CAST(quarter AS VARCHAR) AS member_2,
+       CAST(count(*) AS DOUBLE) AS value, 'ok' AS status FROM named GROUP BY size_id, quarter
+UNION ALL SELECT 2, region_name, NULL, count(*), 'ok' FROM named WHERE channel_name = 'En línea' AND weekday = 7 GROUP BY region_name
+UNION ALL SELECT 3, product_name, NULL, avg(rain_avg), 'ok' FROM named WHERE quarter = 2 GROUP BY product_name
+UNION ALL SELECT 4, CAST(month AS VARCHAR), channel_name, avg(distance_km), 'ok' FROM named GROUP BY month, channel_name
+UNION ALL SELECT 5, region_name, NULL, sum(actual), 'ok' FROM actual LEFT JOIN dim_store USING (store_id) GROUP BY region_name
+UNION ALL SELECT 6, NULL, NULL, NULL, 'unreachable'
+""")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pluvia.operators import rain_match
 from pluvia.plans.build import SourceBuild, chain_sql
 from pluvia.sources.lake import lake_for
 from pluvia.sources.layers import table_replace
@@ -64,6 +65,19 @@ def store_day_lines_rain(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sales_rain_at_sale(spark: SparkSession, root: str) -> DataFrame:
+    """Every sale line with its sensor's latest rain reading at the time of sale."""
+    b = SourceBuild(spark, root)
+    sale_days = b.src.ticket_lines.select(F.to_date("sold_at").alias("day")).distinct()
+    return rain_match.rain_at_sale(b.sale_lines_sensor, b.reading_clean, sale_days)
+
+
+def store_day_rain_filled(spark: SparkSession, root: str) -> DataFrame:
+    """Store-days with the rain of the nearest sensor that reported that day."""
+    b = SourceBuild(spark, root)
+    return rain_match.fill_store_rain(store_day_lines_rain(spark, root), b.nearest_sensor, b.store_clean, b.sensor_clean, b.daily_rain)
+
+
 def duplicate_ticket_lines(spark: SparkSession, root: str) -> DataFrame:
     """Ticket lines that occur more than once with identical values (NULLs equal)."""
     t = SourceBuild(spark, root).src.ticket_lines
@@ -159,6 +173,29 @@ SELECT store_id, day, count(*) AS lines, max(rain_avg) AS rain_avg, max(rain_max
 FROM sales_weather WHERE store_id IS NOT NULL AND day IS NOT NULL GROUP BY store_id, day
 """)
 
+SALES_RAIN_AT_SALE_SQL = chain_sql("""
+, at_once AS (SELECT sensor_id, ts, avg(value) AS rain FROM reading_clean GROUP BY sensor_id, ts)
+SELECT l.sale_id, l.store_id, l.invoice_id, l.sold_at, l.product_id, l.channel_id, l.sensor_id,
+       r.ts AS reading_ts, r.rain, date_diff('microsecond', r.ts, l.sold_at) / 3600e6 AS age_hours
+FROM sale_lines_sensor l ASOF LEFT JOIN at_once r ON l.sensor_id = r.sensor_id AND l.sold_at >= r.ts
+""")
+
+STORE_DAY_RAIN_FILLED_SQL = chain_sql("""
+, store_days AS (
+  SELECT store_id, day, count(*) AS lines FROM sales_weather
+  WHERE store_id IN (SELECT id FROM store_clean) AND day IS NOT NULL GROUP BY store_id, day),
+reported AS (
+  SELECT p.store_id, d.day, d.sensor_id, min(p.distance_km) AS distance_km,
+         any_value(d.rain_avg) AS rain_avg, any_value(d.rain_max) AS rain_max
+  FROM store_sensor_pairs p JOIN daily_rain d ON p.sensor_id = d.sensor_id GROUP BY 1, 2, 3),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY store_id, day ORDER BY round(distance_km, 8), sensor_id) AS place FROM reported)
+SELECT s.store_id, s.day, s.lines, CAST(r.sensor_id AS BIGINT) AS sensor_id, r.distance_km, r.rain_avg, r.rain_max,
+       coalesce(r.sensor_id <> n.sensor_id, false) AS filled
+FROM store_days s LEFT JOIN ranked r ON s.store_id = r.store_id AND s.day = r.day AND r.place = 1
+LEFT JOIN nearest_sensor n ON s.store_id = n.store_id
+""")
+
 DUPLICATE_TICKET_LINES_SQL = """
 SELECT invoice_id, product_id, channel_id, sold_at, count(*) AS copies
 FROM ticket_lines GROUP BY ALL HAVING count(*) >= 2

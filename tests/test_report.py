@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from pluvia.operators.slicing import Request
 from pluvia.plans import report
 from tests.conftest import data_dir
-from tests.oracle import assert_matches
+from tests.oracle import assert_matches, canon_rows, duck, duck_rows
 
 CASES = [
     (report.rain_vs_sales_by_region, report.RAIN_VS_SALES_BY_REGION_SQL),
@@ -22,6 +23,7 @@ CASES = [
     (report.rain_intensity_sales, report.RAIN_INTENSITY_SALES_SQL),
     (report.rain_lag_sales, report.RAIN_LAG_SALES_SQL),
     (report.store_day_rain_elasticity, report.STORE_DAY_RAIN_ELASTICITY_SQL),
+    (report.star_requests, report.STAR_REQUESTS_SQL),
 ]
 
 
@@ -30,3 +32,29 @@ CASES = [
 def test_report_query_matches_sql(spark, folder, query, sql):
     root = data_dir(folder)
     assert_matches(query(spark, root), sql, root)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cube_matches_sql(spark, folder):
+    """Values are compared row by row: many means end in an exact 5, which rounded texts would split."""
+    root = data_dir(folder)
+    cube = report.sales_cube(spark, root)
+    columns, rows = duck_rows(duck(root), report.SALES_CUBE_SQL)
+    got, want = ({tuple(r[:6]): tuple(r[6:]) for r in found} for found in (cube.collect(), rows))
+    assert cube.columns == columns and len(got) == len(rows) == cube.count() and got.keys() == want.keys()
+    for key, values in want.items():
+        assert got[key] == pytest.approx(values, rel=1e-9, abs=1e-12), key
+
+
+def test_every_cube_row_equals_its_slice(spark):
+    """One request per subset of two attributes and the total gives the rows of the cube."""
+    root = data_dir("odd")
+    subsets = [(), ("quarter",), ("region_name", "product_name"), ("weekday", "channel_name")]
+    requests = [Request(i, "mean_rain", by) for i, by in enumerate(subsets)]
+    cube = report.sales_cube(spark, root)
+    slices = canon_rows([tuple(r) for r in report.star_requests(spark, root, requests).select("request_id", "member_1", "member_2", "value").collect()])
+    wanted = []
+    for i, by in enumerate(subsets):
+        for r in cube.where(cube.sliced_by == ",".join(by)).collect():
+            wanted.append((i, *([str(r[a]) if r[a] is not None else None for a in by] + [None, None])[:2], r.mean_rain))
+    assert slices == canon_rows(wanted)
