@@ -43,7 +43,8 @@ def test_cube_matches_sql(spark, folder):
     got, want = ({tuple(r[:6]): tuple(r[6:]) for r in found} for found in (cube.collect(), rows))
     assert cube.columns == columns and len(got) == len(rows) == cube.count() and got.keys() == want.keys()
     for key, values in want.items():
-        assert got[key] == pytest.approx(values, rel=1e-9, abs=1e-12), key
+        assert [v is None for v in got[key]] == [v is None for v in values], key
+        assert [v for v in got[key] if v is not None] == pytest.approx([v for v in values if v is not None], rel=1e-9), key
 
 
 def test_every_cube_row_equals_its_slice(spark):
