@@ -47,6 +47,11 @@ def _current(spark: SparkSession, path: str, fmt: str) -> str | None:
     return f"{path}/{max(done)}" if done else None
 
 
+def table_exists(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> bool:
+    """Whether a layer table has been written completely at least once."""
+    return _current(spark, path, fmt) is not None
+
+
 def table_scan(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Current contents of a layer table."""
     return spark.read.format(fmt).load(_current(spark, path, fmt) or path)
