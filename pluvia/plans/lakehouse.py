@@ -37,6 +37,8 @@ SILVER_TABLES = ("store_clean", "sensor_clean", "sales_weather")
 GOLD_TABLES = ("fact_sales", "dim_store", "dim_date", "dim_product", "dim_channel", "predictions")
 CATALOG_PREFIX = "gold_"
 BRONZE_READINGS = "readings"
+#: What Bronze keeps of a sensor document.
+SENSOR_FIELDS = "id bigint, name string, location string, region_id bigint"
 
 
 def list_source_tables(spark: SparkSession, root: str) -> list[str]:
@@ -116,27 +118,38 @@ def _sensor_registrations(sensor_sites: DataFrame) -> DataFrame:
     return documents.sanitize_columns(documents.drop_columns(sensor_sites, ("_id",)))
 
 
-def bronze_document_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Snapshot sensor registrations (no _id, safe names) and unpacked readings into Bronze."""
-    lake = lake_for(spark, root)
+def _load_collections(spark: SparkSession, lake: Lake, readers: dict[str, Callable[[], DataFrame]]) -> DataFrame:
+    """Replace each Bronze table by what its reader returns; a failure leaves that table as it was and the others run."""
     rows = []
-    try:
-        back = table_replace(_sensor_registrations(read_source(spark, root, "sensor_sites")), lake.bronze("sensor_sites"))
-        rows.append(("sensor_sites", back.count(), "ok"))
-    except Exception as exc:
-        log.warning("bronze snapshot of sensor_sites failed: %s", exc)
-        rows.append(("sensor_sites", None, "error"))
-    try:
-        fields = documents.document_fields(read_source(spark, root, "reading_docs"))
-        unpacked = documents.unpack_packed_fields(fields)
-        back = table_replace(unpacked, lake.bronze(BRONZE_READINGS))
-        rows.append((BRONZE_READINGS, back.count(), "ok"))
-    except Exception as exc:
-        log.warning("bronze snapshot of readings failed: %s", exc)
-        rows.append((BRONZE_READINGS, None, "error"))
+    for name, read in readers.items():
+        try:
+            rows.append((name, table_replace(read(), lake.bronze(name)).count(), "ok"))
+        except Exception as exc:
+            log.warning("bronze load of %s failed: %s", name, exc)
+            rows.append((name, None, "error"))
     return _status_rows(spark, rows)
 
 
+def bronze_document_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot sensor registrations (no _id, safe names) and unpacked readings into Bronze."""
+    return _load_collections(spark, lake_for(spark, root), {
+        "sensor_sites": lambda: _sensor_registrations(read_source(spark, root, "sensor_sites")),
+        BRONZE_READINGS: lambda: documents.unpack_packed_fields(documents.document_fields(read_source(spark, root, "reading_docs"))),
+    })
+
+
+def document_export_ingest(spark: SparkSession, sensors: str, readings: str, lake: Lake) -> DataFrame:
+    """Load the JSON-lines exports of both document collections into Bronze; one status row per table.
+
+    ``sensors`` and ``readings`` are files or folders of files.  The tables equal
+    those of bronze_document_snapshot.
+    """
+    return _load_collections(spark, lake, {
+        "sensor_sites": lambda: documents.document_columns(documents.read_document_export(spark, sensors), SENSOR_FIELDS),
+        BRONZE_READINGS: lambda: documents.unpack_packed_fields(documents.document_fields(documents.read_document_export(spark, readings))),
+    })
+
+
 class _LayerTables:
     """Bronze copies under the source-table names."""
 

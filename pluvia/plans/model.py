@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvia.operators import measures
+from pluvia.operators import measures, rain_effect
 from pluvia.operators import model as m
 from pluvia.plans.build import SourceBuild, _fingerprint, chain_sql
 from pluvia.sources.lake import ensure_checkpoint_dir, lake_for
@@ -55,9 +55,16 @@ def _content_key(rows: DataFrame) -> tuple:
     return (r["n"], str(r["s"]))
 
 
-#: Partitions of the training rows.  The forest draws its samples per partition, so
-#: the same rows give the same model on any cluster only if this stays the same.
-TRAIN_PARTITIONS = 8
+#: The forest draws its samples per partition, so the same rows give the same model on
+#: any cluster only if their number alone decides how many partitions there are.
+LEAST_TRAIN_PARTITIONS = 8
+TRAIN_PARTITION_ROWS = 100_000
+
+
+def in_training_order(rows: DataFrame, n_rows: int) -> DataFrame:
+    """``rows`` in partitions and an order that depend on nothing but the rows."""
+    key = ["store_id", "day", "channel_id"]
+    return rows.repartition(max(LEAST_TRAIN_PARTITIONS, -(-n_rows // TRAIN_PARTITION_ROWS)), *key).sortWithinPartitions(*key)
 
 
 def fit_and_score_rows(spark: SparkSession, fact: DataFrame, params: m.ForestParams = m.ForestParams()):
@@ -76,10 +83,9 @@ def fit_and_score_rows(spark: SparkSession, fact: DataFrame, params: m.ForestPar
         feats = m.holdout_split(m.model_features(ts))
         rows = feats.join(ts.select("store_id", "day", "channel_id", "rain_avg", "rain_max", "weekday", "month"),
                           ["store_id", "day", "channel_id"])
-        n = TRAIN_PARTITIONS
-        rows = rows.repartition(n, "store_id", "day", "channel_id").sortWithinPartitions("store_id", "day", "channel_id")
-        rows = rows.checkpoint(eager=True)
-        content = (spark.sparkContext.applicationId, params, n, _content_key(rows))
+        rows = rows.checkpoint()
+        rows = in_training_order(rows, rows.count()).checkpoint()
+        content = (spark.sparkContext.applicationId, params, _content_key(rows))
         if content not in _CONTENT_CACHE:
             _CONTENT_CACHE[content] = (m.fit_forest(rows.where(~F.col("is_test")), params), rows)
         _FIT_CACHE[key] = _CONTENT_CACHE[content]
@@ -133,6 +139,40 @@ def prediction_error_total(spark: SparkSession, root: str) -> DataFrame:
     return measures.prediction_totals(forest_predictions(spark, root), b.dim_store, [])
 
 
+def rain_scenario_sales(spark: SparkSession, root: str) -> DataFrame:
+    """What the forest expects each region to sell without rain, with the observed rain and with twice as much."""
+    return rain_effect.rain_scenarios(*_scored_rows(spark, root))
+
+
+def backtest_by_quarter(features: DataFrame, params: m.ForestParams = m.ForestParams()) -> DataFrame:
+    """Forecast errors per calendar quarter of a forest that saw only the days before it.
+
+    ``features`` are model features; the earliest quarter has nothing to learn from
+    and is left out.  ``baseline_mae`` is the error of always predicting the mean
+    training label.  A quarter's row depends on no later day.  Only the list of
+    quarters, one forest and a row of results per quarter pass through the driver.
+    """
+    spark = features.sparkSession
+    ensure_checkpoint_dir(spark)
+    rows = features.withColumn("quarter_start", F.trunc("day", "quarter")).checkpoint()
+    sizes = [(r["quarter_start"], r["n"]) for r in rows.groupBy("quarter_start").agg(F.count(F.lit(1)).alias("n")).orderBy("quarter_start").collect()]
+    found = []
+    for i, (quarter, _) in enumerate(sizes[1:], 1):
+        n_before = sum(n for _, n in sizes[:i])
+        train = in_training_order(rows.where(F.col("quarter_start") < F.lit(quarter)), n_before).checkpoint()
+        mean = train.agg(F.avg("label")).first()[0]
+        test = rows.where(F.col("quarter_start") == F.lit(quarter))
+        r = m.regression_metrics(m.predict(m.fit_forest(train, params), test), actual="label").first()
+        baseline = test.agg(F.avg(F.abs(F.col("label") - F.lit(mean)))).first()[0]
+        found.append((quarter, n_before, r["test_rows"], r["mae"], r["r2"], baseline))
+    return spark.createDataFrame(found, "quarter_start date, train_rows bigint, test_rows bigint, mae double, r2 double, baseline_mae double")
+
+
+def forest_time_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The sales forest tested on each quarter after learning from all earlier days."""
+    return backtest_by_quarter(model_features(spark, root))
+
+
 def store_mean_baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
     """A per-store mean baseline scored with the forest's metrics and totals (exact reference values)."""
     feats = m.holdout_split(model_features(spark, root))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pluvia.operators import measures, slicing, star
+from pluvia.operators import measures, rain_effect, slicing, star
 from pluvia.operators import model as sales_model
 from pluvia.operators.slicing import Request
 from pluvia.plans.build import SourceBuild, chain_sql
@@ -99,6 +99,16 @@ def store_day_rain_elasticity(spark: SparkSession, root: str) -> DataFrame:
     return measures.rain_elasticity(store_day_lines_rain(spark, root), SourceBuild(spark, root).dim_store)
 
 
+def rain_effect_significance(spark: SparkSession, root: str) -> DataFrame:
+    """Whether rain and sales are related, per region, with store size and weekday held constant."""
+    return rain_effect.rain_significance(store_day_lines_rain(spark, root), SourceBuild(spark, root).dim_store)
+
+
+def rain_mix_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Whether customers choose other channels or products on wet days."""
+    return rain_effect.rain_mix_shift(SourceBuild(spark, root).sales_weather)
+
+
 def _dimensions(b: SourceBuild) -> dict[str, DataFrame]:
     """The dimensions by name; the calendar comes from the sale days alone, which needs no rain."""
     return {"dim_date": star.dim_date(b.sale_lines), "dim_product": b.dim_product, "dim_store": b.dim_store, "dim_channel": b.dim_channel}
@@ -219,6 +229,37 @@ FROM per_day LEFT JOIN (SELECT DISTINCT store_id, region_id, region_name FROM di
 WHERE rain IS NOT NULL GROUP BY region_id, region_name
 """)
 
+RAIN_EFFECT_SIGNIFICANCE_SQL = chain_sql("""
+, per_day AS (
+  SELECT store_id, dayofweek(day) AS weekday, count(*) AS lines, max(rain_avg) AS rain
+  FROM sales_weather WHERE store_id IS NOT NULL AND day IS NOT NULL GROUP BY store_id, day HAVING max(rain_avg) IS NOT NULL),
+centred AS (
+  SELECT d.region_id, p.store_id, p.weekday,
+         p.lines - avg(p.lines) OVER cell AS y,
+         CASE WHEN min(p.rain) OVER cell < max(p.rain) OVER cell THEN p.rain - avg(p.rain) OVER cell ELSE 0 END AS x
+  FROM per_day p LEFT JOIN dim_store d ON p.store_id = d.store_id
+  WINDOW cell AS (PARTITION BY p.store_id, p.weekday)),
+slopes AS (SELECT region_id, sum(x * y) / nullif(sum(x * x), 0) AS slope FROM centred GROUP BY region_id),
+fitted AS (
+  SELECT c.region_id, count(*) AS store_days, count(DISTINCT (c.store_id, c.weekday)) AS cells, any_value(s.slope) AS slope,
+         sum((y - s.slope * x) ^ 2) AS left_over, sum(x * x) AS xx
+  FROM centred c JOIN slopes s ON c.region_id IS NOT DISTINCT FROM s.region_id GROUP BY c.region_id),
+errors AS (
+  SELECT *, CASE WHEN slope IS NOT NULL AND store_days - cells >= 2 THEN sqrt(left_over / (store_days - cells - 1) / xx) END AS std_error
+  FROM fitted)
+SELECT region_id, store_days, cells, slope, std_error, slope / nullif(std_error, 0) AS t_value FROM errors
+""")
+
+RAIN_MIX_SHIFT_SQL = chain_sql("""
+, members AS (
+  SELECT 'channel' AS dimension, channel_id AS member_id, rain_max > 0 AS wet FROM fact_sales WHERE rain_max IS NOT NULL
+  UNION ALL SELECT 'product', product_id, rain_max > 0 FROM fact_sales WHERE rain_max IS NOT NULL)
+SELECT dimension, member_id, count_if(wet) AS wet_lines, count_if(NOT wet) AS dry_lines,
+       100.0 * count_if(wet) / nullif(sum(count_if(wet)) OVER (PARTITION BY dimension), 0) AS wet_share_pct,
+       100.0 * count_if(NOT wet) / nullif(sum(count_if(NOT wet)) OVER (PARTITION BY dimension), 0) AS dry_share_pct
+FROM members GROUP BY dimension, member_id
+""")
+
 _NAMED_FACT = """
 , named AS (
   SELECT CAST(quarter(f.day) AS INTEGER) AS quarter, CAST(dayofweek(f.day) + 1 AS INTEGER) AS weekday, CAST(month(f.day) AS INTEGER) AS month,

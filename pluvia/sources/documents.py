@@ -28,16 +28,20 @@ def read_document_export(spark, path: str) -> DataFrame:
 
     The whole line is kept as ``doc`` (the document's JSON text) and the
     id is taken from ``{"_id": {"$oid": ...}}`` or a plain string ``_id``.
-    Reading is split across executors like any text input.
+    Empty lines are skipped; a line that is no JSON document stops the read, as
+    the export was then cut off or damaged.  Reading is split across executors
+    like any text input.
     """
     lines = spark.read.text(path).where(F.length(F.trim("value")) > 0)
-    oid = F.coalesce(F.get_json_object("value", "$._id.$oid"), F.get_json_object("value", "$._id"))
-    return lines.select(oid.alias("_id"), F.col("value").alias("doc"))
+    whole = F.get_json_object("value", "$").startswith("{")
+    doc = F.when(whole, F.col("value")).otherwise(F.raise_error(F.lit(f"{path} has a line that is no JSON document")))
+    oid = F.coalesce(F.get_json_object("doc", "$._id.$oid"), F.get_json_object("doc", "$._id"))
+    return lines.select(doc.cast("string").alias("doc")).select(oid.alias("_id"), "doc")
 
 
-def document_ingest(spark, collections: dict[str, str]) -> dict[str, DataFrame]:
-    """Read several JSON-lines collection exports by name (see read_document_export)."""
-    return {name: read_document_export(spark, path) for name, path in collections.items()}
+def document_columns(docs: DataFrame, schema: str) -> DataFrame:
+    """The named top-level fields of each document as columns; NULL where a document lacks the field."""
+    return docs.select(F.from_json("doc", schema).alias("d")).select("d.*")
 
 
 def dedup_documents(docs: DataFrame, id_col: str = "_id", doc_col: str = "doc") -> DataFrame:

@@ -73,3 +73,36 @@ def test_prediction_totals(spark):
     assert abs(agg[1] - total["predicted_total"]) < 1e-6
     expected = 100 * abs(total["actual_total"] - total["predicted_total"]) / total["actual_total"]
     assert abs(total["error_pct"] - expected) < 1e-9
+
+
+def test_rain_scenarios_laws(spark):
+    root = data_dir(ROOT)
+    found = {(r.region_id, r.scenario): r for r in model.rain_scenario_sales(spark, root).collect()}
+    observed = model.training_set(spark, root).select("store_id", "day", "channel_id", "region_id").join(
+        model.forest_predictions(spark, root), ["store_id", "day", "channel_id"]
+    ).groupBy("region_id").agg(F.sum("predicted").alias("total"), F.count(F.lit(1)).alias("n")).collect()
+    assert len(found) == 3 * len(observed)
+    for r in observed:
+        base = found[r.region_id, "observed"]
+        assert base.predicted_total == pytest.approx(r.total) and base.change_pct == 0
+        for s in ("dry", "double"):
+            row = found[r.region_id, s]
+            assert row.rows == base.rows == r.n
+            assert row.change_pct == pytest.approx(100 * (row.predicted_total / base.predicted_total - 1), abs=1e-9)
+
+
+def test_backtest_learns_from_earlier_days_only(spark):
+    """Labels follow the store; those of the last quarter are then changed."""
+    days = [f"2024-{month:02d}-{day:02d}" for month in (2, 5, 8) for day in range(1, 21)]
+    rows = [(s, d, 1, [float(s), 1.0, 1.0, 1.0, float(i % 3), 0.0, 1.0, 1.0], 10 * s) for i, d in enumerate(days) for s in (1, 2, 3)]
+    features = spark.createDataFrame(rows, "store_id bigint, day string, channel_id bigint, features array<double>, label bigint")
+    features = features.withColumn("day", F.to_date("day"))
+    params = model.m.ForestParams(num_trees=5)
+    first = model.backtest_by_quarter(features, params).orderBy("quarter_start").collect()
+    assert [(str(r.quarter_start), r.train_rows, r.test_rows) for r in first] == [("2024-04-01", 60, 60), ("2024-07-01", 120, 60)]
+    assert all(r.mae < 1 and r.r2 > 0.9 and r.baseline_mae == pytest.approx(20 / 3) for r in first)
+    late = F.col("day") >= "2024-07-01"
+    second = model.backtest_by_quarter(features.withColumn("label", F.when(late, 7).otherwise(F.col("label"))), params)
+    second = second.orderBy("quarter_start").collect()
+    assert second[0] == first[0] and second[1].r2 is None and second[1].mae != first[1].mae
+    assert model.backtest_by_quarter(features.limit(0), params).count() == 0

@@ -24,6 +24,8 @@ CASES = [
     (report.rain_lag_sales, report.RAIN_LAG_SALES_SQL),
     (report.store_day_rain_elasticity, report.STORE_DAY_RAIN_ELASTICITY_SQL),
     (report.star_requests, report.STAR_REQUESTS_SQL),
+    (report.rain_effect_significance, report.RAIN_EFFECT_SIGNIFICANCE_SQL),
+    (report.rain_mix_shift, report.RAIN_MIX_SHIFT_SQL),
 ]
 
 
