@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pluvia.llm.components import connected_components
 from pluvia.llm.tables import ascii_lower, new_name, read_table, written
+from pluvia.operators.joins import left_join_nonnull
 
 #: (verdict, host and path prefix) of the standard policy.
 POLICY = (
@@ -21,6 +22,8 @@ POLICY = (
     ("block", "net/es/"),
     ("block", "net/fr/"),
 )
+#: Parts of a page whose text is never read as tags; one without an end takes the rest of the page.
+INERT = r"(?is)<!--.*?(?:-->|\z)|<(script|style|textarea|title)\b.*?(?:</\1\s*>|\z)"
 LINK_TAG = r"""(?i)<link\b[^>]*\brel\s*=\s*(?:"(?:[^">]*\s)?|'(?:[^'>]*\s)?)?canonical(?=["'\s/>])[^>]*>"""
 REFRESH_TAG = r"""(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?\s*refresh\b[^>]*>"""
 BASE_TAG = r"(?i)<base\b[^>]*\bhref\b[^>]*>"
@@ -46,8 +49,12 @@ def url_path(url: Column) -> Column:
 
 
 def url_key(url: Column) -> Column:
-    """One name for all spellings of an address: without scheme and fragment, host in lower case."""
-    return F.concat(url_host(url), F.regexp_extract(_after_scheme(url), r"^[^/?#]*([^#]*)", 1))
+    """One name for all spellings of an address: without scheme and fragment, host in lower case, its root as ``/``.
+
+    Empty where there is no host.
+    """
+    rest = F.regexp_extract(_after_scheme(url), r"^[^/?#]*([^#]*)", 1)
+    return F.when(url_host(url) == "", "").otherwise(F.concat(url_host(url), F.when(rest.startswith("/"), "").otherwise("/"), rest))
 
 
 def absolute_url(to: str, page: str) -> str | None:
@@ -67,8 +74,12 @@ def absolute_url(to: str, page: str) -> str | None:
 
 
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(source, target) keys of the canonical links and refresh redirects that pages declare."""
+    """(source, target) keys of the canonical links and refresh redirects that pages declare.
+
+    Links in comments, scripts and other text that browsers do not read as tags do not count.
+    """
     url, html = F.col(url_col), F.col(html_col)
+    html = F.when(html.rlike("(?i)canonical|refresh"), F.regexp_replace(html, INERT, " "))
     targets = F.concat(
         F.transform(F.regexp_extract_all(html, F.lit(LINK_TAG), F.lit(0)), lambda tag: F.regexp_extract(tag, HREF, 2)),
         F.transform(F.regexp_extract_all(html, F.lit(REFRESH_TAG), F.lit(0)), lambda tag: F.regexp_extract(tag, CONTENT, 3)),
@@ -87,8 +98,8 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     ).where("target <> ''")
 
 
-def match_rules(urls: DataFrame, rules: Sequence[tuple[str, str]], host: str, path: str, out: str) -> DataFrame:
-    """``urls`` with ``out``, a (length, allow, verdict, rule) struct of the longest rule that fits, or null.
+def match_rules(urls: DataFrame, rules: Sequence[tuple[str, str]], host: str, paths: dict[str, Column]) -> DataFrame:
+    """``urls`` with a (length, allow, verdict, rule) struct of the longest rule that fits, or null, for each named path.
 
     A rule fits its host and all subdomains when the path starts with the
     rule's path; of equally long ones an allow wins.  Rules are looked up
@@ -108,8 +119,12 @@ def match_rules(urls: DataFrame, rules: Sequence[tuple[str, str]], host: str, pa
             F.length("rule").alias("length"), (F.col("verdict") == "allow").alias("allow"), "verdict", "rule", "prefix"
         )).alias(found))
     )
-    best = F.array_max(F.filter(found, lambda r: F.startswith(F.col(path), r["prefix"])))
-    return urls.join(by_host, F.col(host) == F.col(name), "left").withColumn(out, best).drop(name, found)
+
+    def longest(path: Column) -> Column:
+        return F.array_max(F.filter(found, lambda r: F.startswith(path, r["prefix"])))
+
+    joined = urls.join(by_host, F.col(host) == F.col(name), "left")
+    return joined.withColumns({out: longest(path) for out, path in paths.items()}).drop(name, found)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], links: DataFrame | None = None) -> DataFrame:
@@ -117,24 +132,26 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], links: DataFr
 
     The longest fitting rule decides.  Addresses without a rule take the
     decision of their aliases: all addresses connected by canonical links and
-    redirects (``links``, by default those found in the pages).  If any alias has an
-    explicit allow they are allowed, else if any is blocked they are blocked;
-    without either they are allowed.  Null urls and urls without ``://`` have an
-    empty host, so no rule and no alias.
+    redirects (``links``, by default those found in the pages), and the root
+    ``http://host/`` for ``http://host``.  If any alias has an explicit allow they
+    are allowed, else if any is blocked they are blocked; without either they are
+    allowed.  Null urls and urls without ``://`` have an empty host, so no rule and no alias.
     """
     links = written(page_links(pages) if links is None else links, "links")
     members = connected_components(links, "source", "target")
     full = F.concat(F.lit("x://"), F.col("node"))
     named = members.select("node", "component", url_host(full).alias("host"), url_path(full).alias("path"))
-    decided = match_rules(named, rules, "host", "path", "best").groupBy("component").agg(F.max("best.allow").alias("allowed"))
+    decided = match_rules(named, rules, "host", {"best": F.col("path")}).groupBy("component").agg(F.max("best.allow").alias("allowed"))
     aliases = members.join(decided, "component").select(F.col("node").alias("key"), "allowed")
+    path = F.col("path")
     judged = match_rules(
         pages.select("page_id", "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")),
-        rules, "host", "path", "best",
+        rules, "host", {"best": path, "at_root": F.when(path == "", "/").otherwise(path)},
     ).withColumn("key", F.when(F.col("best").isNull() & (F.col("host") != ""), url_key(F.col("url"))))
-    return judged.join(aliases, "key", "left").select(
+    allowed = F.coalesce("allowed", "at_root.allow")
+    return left_join_nonnull(judged, aliases, ["key"]).select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"),
-        F.coalesce("best.verdict", F.when(~F.col("allowed"), "block"), F.lit("allow")).alias("verdict"),
+        F.coalesce("best.verdict", F.when(~allowed, "block"), F.lit("allow")).alias("verdict"),
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvia.llm.tables import read_table, run_folder, written
+from pluvia.operators.joins import left_join_nonnull
 
 CHUNK_CHARS = 1 << 18
 CHUNK_BYTES = 1 << 20
@@ -110,16 +111,21 @@ def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
 
 
 class _Inflated:
-    """Bytes of a file of gzip members, read piece by piece."""
+    """Bytes of a file of gzip members, or of a plain file, read piece by piece."""
 
     def __init__(self, source):
-        self.source, self.member, self.held = source, None, bytearray()
+        self.source, self.member, self.held, self.plain = source, None, bytearray(), None
 
     def _more(self) -> bool:
         raw = self.member.unused_data if self.member and self.member.eof else b""
         raw = raw or self.source.read(CHUNK_BYTES)
         if not raw:
             return False
+        if self.plain is None:
+            self.plain = raw[:2] != b"\x1f\x8b"
+        if self.plain:
+            self.held += raw
+            return True
         if self.member is None or self.member.eof:
             self.member = zlib.decompressobj(31)
         self.held += self.member.decompress(raw)
@@ -134,6 +140,14 @@ class _Inflated:
         del self.held[: at + 4]
         return out
 
+    def next_record(self) -> bytes:
+        """The header of the next record, past the line ends between records; empty at the end of the file."""
+        while not self.held.lstrip(b"\r\n"):
+            if not self._more():
+                return b""
+        self.held = self.held.lstrip(b"\r\n")
+        return self.head()
+
     def take(self, most: int) -> bytes:
         """At least one and at most ``most`` bytes."""
         while not self.held:
@@ -145,13 +159,21 @@ class _Inflated:
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:] if ": " in line)
+    """Header values by lower-case name."""
+    parts = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, colon, value in parts if colon}
+
+
+def _record_id(value: str) -> str | None:
+    return value.strip("<>").removeprefix("urn:uuid:") or None
 
 
 def read_archives(files: DataFrame, with_payload: bool = True) -> DataFrame:
     """The chunk table of WARC files listed in ``files`` (path); the last chunk of a record has its full digest.
 
     ``end_bytes`` and ``digest`` (SHA-1, base32) cover the payload from its start to the end of the chunk.
+    Only responses and revisits are read, from archives of any origin; the payload is what
+    follows the HTTP header, as stored.  ``page_id`` is null where the archive names none.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,23 +184,28 @@ def read_archives(files: DataFrame, with_payload: bool = True) -> DataFrame:
             store, name = fs.FileSystem.from_uri(path)
             with store.open_input_stream(name, compression=None) as source:
                 data, rows, held = _Inflated(source), [], 0
-                while head := data.head():
+                while head := data.next_record():
                     f = _fields(head)
-                    left = int(_fields(data.head())["Content-Length"])
+                    left = int(f["content-length"])
+                    if f["warc-type"] not in ("response", "revisit"):
+                        while left:
+                            left -= len(data.take(min(left, CHUNK_BYTES)))
+                        continue
+                    if left and f.get("content-type", "").startswith("application/http"):
+                        left = max(left - len(data.head()) - 4, 0)
                     digest, chunk, end = hashlib.sha1(), 0, 0
-                    page = int(f["X-Page-ID"]) if "X-Page-ID" in f else None
-                    record, refers = f["WARC-Record-ID"][10:-1], f.get("WARC-Refers-To", "")[10:-1] or None
+                    page = int(f["x-page-id"]) if "x-page-id" in f else None
+                    record, refers = _record_id(f["warc-record-id"]), _record_id(f.get("warc-refers-to", ""))
                     while left or not chunk:
                         part = data.take(min(left, CHUNK_BYTES)) if left else b""
                         digest.update(part)
                         left, end, held = left - len(part), end + len(part), held + len(part)
-                        rows.append((record, page, f["WARC-Type"], refers, chunk, end,
+                        rows.append((record, page, f["warc-type"], refers, chunk, end,
                                      base64.b32encode(digest.digest()).decode(), not left, part if with_payload else None))
                         chunk += 1
                         if len(rows) >= 5000 or held >= 8 * CHUNK_BYTES:
                             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], schema=schema)
                             rows, held = [], 0
-                    data.head()  # the two line ends after a record
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], schema=schema)
 
@@ -195,7 +222,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("record").alias("refers_to"), F.col("page_id").alias("origin"),
         F.col("end_bytes").alias("origin_bytes"), F.col("digest").alias("origin_digest"),
     )
-    return records.join(payloads, "refers_to", "left").select(
+    return left_join_nonnull(records, payloads, ["refers_to"]).select(
         "page_id",
         F.coalesce("origin_bytes", "end_bytes").alias("payload_bytes"),
         F.coalesce("origin_digest", "digest").alias("payload_digest"),
