@@ -17,10 +17,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvia.llm.tables import new_name, read_table, run_folder
+from pluvia.llm.tables import map_batches, new_name, read_table, run_folder
 from pluvia.llm.words import words_of
 
 WINDOW = 10
+#: Documents that are searched with one table before the next one is loaded.
+GATHERED_BYTES = 64 << 20
 BLOCK = 3
 #: Characters of benchmark text that one search table covers; it takes about 100 times as many bytes of memory.
 TABLE_CHARS = 2_000_000
@@ -140,8 +142,20 @@ def find_passages(
                          F.array().cast("array<string>").alias(names[2])).schema
     at, paths = docs.columns.index(text_col), write_tables(benchmark, window, table_chars)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Larger batches if there are several tables, as each batch loads them all."""
+        held, size = [], 0
         for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if len(paths) < 2 or size >= GATHERED_BYTES:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+        if held:
+            yield pa.concat_batches(held)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in gathered(batches):
             texts = batch.column(at)
             ranges, items = [[] for _ in texts], [set() for _ in texts]
             counts = [] if paths else [len(words_of(text.as_py())) for text in texts]
@@ -162,7 +176,7 @@ def find_passages(
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], [*batch.schema.names, *names])
 
-    return docs.mapInArrow(scan, schema)
+    return map_batches(docs, scan, schema)
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvia.llm.tables import gives_back, read_table
+from pluvia.llm.tables import map_batches, read_table
 
 LENGTH = 2048
 END = 1
@@ -206,7 +206,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         if held:
             yield flush()
 
-    return source.mapInArrow(gives_back(pack), f"`{id_col}` {source.schema[0].dataType.simpleString()}, {PIECES}")
+    return map_batches(source, pack, f"`{id_col}` {source.schema[0].dataType.simpleString()}, {PIECES}")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pluvia.llm.components import connected_components
-from pluvia.llm.tables import discard, gives_back, new_name, read_table, written
+from pluvia.llm.tables import discard, map_batches, new_name, read_table, written
 from pluvia.operators.joins import broadcast_if_small
 
 #: Shingles whose frequency is broadcast at most, to order the others before them.
@@ -112,7 +112,7 @@ def text_sets(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFr
                 ["id", "set", "n", *PARITY],
             )
 
-    return source.mapInArrow(gives_back(sizes), f"id {source.schema[0].dataType.simpleString()}, set long, n long, " + ", ".join(f"{p} long" for p in PARITY))
+    return map_batches(source, sizes, f"id {source.schema[0].dataType.simpleString()}, set long, n long, " + ", ".join(f"{p} long" for p in PARITY))
 
 
 def frequent_shingles(docs: DataFrame, text_col: str, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +141,7 @@ def frequent_shingles(docs: DataFrame, text_col: str, width: int) -> tuple[np.nd
             yield from flush()
 
     counts = written(
-        docs.select(text_col).mapInArrow(gives_back(count), "token long, count long").groupBy("token").agg(F.sum("count").alias("count"))
+        map_batches(docs.select(text_col), count, "token long, count long").groupBy("token").agg(F.sum("count").alias("count"))
         .where("count > 8"), "shingle-counts"
     )
     left, least = FREQUENT, 1 << 62
@@ -185,7 +185,7 @@ def _postings(docs: DataFrame, text_col: str, width: int, percent: int, frequent
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(t)) for c, t in zip(columns, ("i8", "i8", "i4", "i4", "i4"))],
                                                  ["token", "set", "n", "place", "own"])
 
-    return docs.select(text_col).mapInArrow(gives_back(rare), "token long, set long, n int, place int, own int")
+    return map_batches(docs.select(text_col), rare, "token long, set long, n int, place int, own int")
 
 
 def _may_link(n: Column, place: Column, other_n: Column, other_place: Column, percent: int) -> Column:
@@ -220,7 +220,7 @@ def _linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, wi
             )
 
     # a repeated id may stand for several texts; only the one that has the set counts
-    known = written(docs.join(broadcast_if_small(owners), "id").select("set", "text").mapInArrow(gives_back(arrays), "set long, own long, wide array<long>, shingles array<long>")
+    known = written(map_batches(docs.join(broadcast_if_small(owners), "id").select("set", "text"), arrays, "set long, own long, wide array<long>, shingles array<long>")
                     .where("set = own").dropDuplicates(["set"]).select("set", F.size("shingles").alias("n"), "wide", "shingles"), "shingles")
     a, b = (known.select(F.col("set").alias(x), F.col("n").alias(f"{x}_n"), F.col("wide").alias(f"{x}_wide")) for x in "ab")
     bits = F.zip_with("a_wide", "b_wide", lambda x, y: F.bit_count(x.bitwiseXOR(y)))

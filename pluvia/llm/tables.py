@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pluvia.sources.lake import shared_dir
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -68,14 +70,20 @@ def new_name(df: DataFrame, base: str) -> str:
     return base
 
 
-def gives_back(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
-    """``task`` for mapInArrow, returning Arrow's unused memory when it ends.
+def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``df.mapInArrow`` for columns of texts, with little memory per task.
 
-    Python workers outlive their tasks, and otherwise keep it while other stages run.
+    Batches end at ``BATCH_BYTES`` instead of Spark's 64 MB, of which the JVM and
+    the Python worker hold several copies each; this applies to the whole
+    session, unless it has a value of its own.  Arrow's unused memory is returned
+    when a task ends, as Python workers outlive their tasks.
     """
+    conf = df.sparkSession.conf
+    if conf.get(ARROW_BYTES, None) is None:
+        conf.set(ARROW_BYTES, BATCH_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from task(batches)
         pa.default_memory_pool().release_unused()
 
-    return run
+    return df.mapInArrow(run, schema)

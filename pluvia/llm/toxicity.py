@@ -19,7 +19,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvia.llm.tables import gives_back, new_name, read_table, written
+from pluvia.llm.tables import map_batches, new_name, read_table, written
 from pluvia.llm.words import words_of
 
 #: Labelled texts that a chain is fitted on at most, and its features.
@@ -83,7 +83,7 @@ def _vocabulary(train: DataFrame, categories: Sequence[str]) -> list[bytes]:
         )
 
     columns = ["text", *categories]
-    counts = train.select(columns).mapInArrow(gives_back(count), "feature binary, " + ", ".join(f"n{i} long" for i in range(k + 1)))
+    counts = map_batches(train.select(columns), count, "feature binary, " + ", ".join(f"n{i} long" for i in range(k + 1)))
     totals = train.agg(F.count("*"), *(F.sum(c) for c in categories)).first()
     rows = totals[0] or 1
     score = F.lit(0.0)
@@ -172,7 +172,7 @@ def score_texts(docs: DataFrame, chain: Chain, text_col: str = "text", prefix: s
             columns = [pa.array([s[k] for s in scores], pa.float64()) for k in range(len(names))]
             yield pa.RecordBatch.from_arrays([*batch.columns[: -len(names)], *columns], schema=batch.schema)
 
-    return wide.mapInArrow(gives_back(score), wide.schema)
+    return map_batches(wide, score, wide.schema)
 
 
 def label_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
