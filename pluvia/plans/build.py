@@ -53,9 +53,14 @@ class SourceBuild:
     def unpacked_readings(self) -> DataFrame:
         return documents.unpack_packed_fields(self.reading_fields)
 
+    @cached_property
+    def complete_records(self) -> DataFrame:
+        """The unpacked fields that name all parts of a reading; no other field can become one."""
+        return documents.unpack_packed_fields(documents.document_fields(self.src.reading_docs, header=documents.READING_HEADER_NAMES))
+
     @cached_property
     def reading_clean(self) -> DataFrame:
-        return clean.reading_clean(self.unpacked_readings)
+        return clean.reading_clean(self.complete_records)
 
     @cached_property
     def daily_rain(self) -> DataFrame:

@@ -175,6 +175,10 @@ class BronzeBuild(SourceBuild):
     def unpacked_readings(self) -> DataFrame:
         return table_scan(self.spark, self.lake.bronze(BRONZE_READINGS))
 
+    @cached_property
+    def complete_records(self) -> DataFrame:
+        return self.unpacked_readings
+
 
 class SilverBuild(BronzeBuild):
     """Gold inputs: the Silver sales table plus Bronze lookups."""

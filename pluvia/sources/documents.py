@@ -11,6 +11,7 @@ uniformly distributed.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,17 +68,20 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 
 
-def document_fields(docs: DataFrame, id_col: str = "_id", doc_col: str = "doc") -> DataFrame:
+def document_fields(docs: DataFrame, id_col: str = "_id", doc_col: str = "doc", header: Iterable[str] = ()) -> DataFrame:
     """Explode each JSON document into (doc_id, field, value_text), without ``_id``.
 
     A string value is returned as is; any other JSON value as its JSON text.
     Export copies of a document are removed after parsing, so only the
-    exploded rows are shuffled.
+    exploded rows are shuffled.  With ``header``, only fields whose packed header
+    has all these names are kept, so long notes stay out of that shuffle.
     """
     parsed = spread_for_parsing(docs).select(
         F.col(id_col).alias("doc_id"),
         F.explode(F.from_json(F.col(doc_col), "map<string,string>")).alias("field", "value_text"),
     ).where(F.col("field") != DOCUMENT_ID_FIELD)
+    for name in header:
+        parsed = parsed.where(F.array_contains(F.split("field", PACKED_SEPARATOR), name))
     parsed = parsed.withColumn("value_text", F.coalesce("value_text", F.lit("null")))
     # copies of a document are identical, so a distinct over all three columns removes them;
     # with every column a grouping key this is a hash aggregate (no per-row string buffers)
