@@ -13,6 +13,7 @@ import os
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvia.llm.tables import map_batches, read_table
+from pluvia.llm.tables import kept_for_stage, map_batches, read_table
 
 LENGTH = 2048
 END = 1
@@ -30,7 +31,7 @@ SENTENCE_CUT, OTHER_CUT = 16, 128
 STRIDE = 256
 #: Tokens that are laid out at a time, and words whose ids are remembered.
 SPAN_TOKENS = 2_000_000
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 800_000
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -49,14 +50,21 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.whole, self.tokenizer = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.path, self.tokenizer = path, Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.added = [t.content.encode().lower() for t in self.whole.get_added_tokens_decoder().values()]
+        self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
         self.mark = self._encode(self.MARK)
         names = {i: t.removesuffix("</w>") for t, i in self.tokenizer.get_vocab().items()}
         self.sentence_end = np.array([names.get(i, "")[-1:] in (".", "!", "?") for i in range(max(names) + 1)])
 
+    @cached_property
+    def whole(self):
+        """The tokenizer that gives spelled-out added tokens their ids; few texts need it."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
+
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint16)
 
@@ -70,15 +78,18 @@ class WordTokenizer:
         try:
             return np.frombuffer(b"".join([known[w] for w in words]), np.uint16)
         except KeyError:
-            if len(known) > CACHED_WORDS:
-                known.clear()
             self._learn({w for w in words if w not in known})
             return np.frombuffer(b"".join([known[w] for w in words]), np.uint16)
 
     def learn_from(self, texts: list[str]) -> None:
-        """Tokenize the new words of several texts at once."""
-        if len(self.known) <= CACHED_WORDS:
-            self._learn({w for t in texts for w in t.encode().lower().split() if w not in self.known})
+        """Tokenize the new words of several texts at once.
+
+        When too many words are remembered, only those of these texts stay, the frequent ones among them.
+        """
+        words = {w for t in texts for w in t.encode().lower().split()}
+        if len(self.known) > CACHED_WORDS:
+            self.known = {w: self.known[w] for w in words & self.known.keys()}
+        self._learn(words - self.known.keys())
 
     def _learn(self, words: set[bytes]) -> None:
         # a full stop or comma behind an ASCII letter is a token of its own
@@ -180,7 +191,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     source = docs.select(F.col(id_col), F.coalesce(text_col, F.lit("")).alias(text_col))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer_path)  # its memory goes with the task
+        words = kept_for_stage(lambda: WordTokenizer(tokenizer_path))
         done = TaskContext.get().partitionId() << 33
         names, held, tokens = [], [], 0
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
+from typing import Any
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ BATCH_BYTES = 4 << 20
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_kept: dict[int, Any] = {}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,20 +74,43 @@ def new_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def kept_for_stage(make: Callable[[], Any]) -> Any:
+    """The result of ``make``, which a Python worker keeps for all its tasks of one stage."""
+    stage = TaskContext.get().stageId()
+    if stage not in _kept:
+        _kept[stage] = make()
+    return _kept[stage]
+
+
+def drop_earlier_stages() -> None:
+    """Forget what this Python worker kept for stages other than the present one."""
+    for stage in _kept.keys() - {TaskContext.get().stageId()}:
+        del _kept[stage]
+
+
+def return_memory() -> None:
+    """Give memory that is free but still held by Arrow or the C library back to the system."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """``df.mapInArrow`` for columns of texts, with little memory per task.
 
     Batches end at ``BATCH_BYTES`` instead of Spark's 64 MB, of which the JVM and
     the Python worker hold several copies each; this applies to the whole
-    session, unless it has a value of its own.  Arrow's unused memory is returned
-    when a task ends, as Python workers outlive their tasks.
+    session, unless it has a value of its own.  Unused memory is returned before and
+    after a task, as Python workers outlive their tasks.
     """
     conf = df.sparkSession.conf
     if conf.get(ARROW_BYTES, None) is None:
         conf.set(ARROW_BYTES, BATCH_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_earlier_stages()
+        return_memory()
         yield from task(batches)
-        pa.default_memory_pool().release_unused()
+        return_memory()
 
     return df.mapInArrow(run, schema)
