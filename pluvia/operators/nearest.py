@@ -17,6 +17,8 @@ lineage stays flat and a lost executor only recomputes one round.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -159,3 +161,39 @@ def top_rank_per_group(df: DataFrame, by: list[str], order: list, ties: str = "a
     if ties not in ("all", "first"):
         raise ValueError("ties must be 'all' or 'first'")
     return df.withColumn("_rank", rank.over(w)).where("_rank = 1").drop("_rank")
+
+
+def nearest_others(points: DataFrame, k: int) -> DataFrame:
+    """(sensor_id, neighbour_id, distance_km): the ``k`` other sensor ids nearest to each, all if there are fewer.
+
+    ``points`` has sensor_doc_id, sensor_id, s_lat and s_lon.  Two ids are as far apart as their
+    closest documents; equal distances go to the lower id.  The search widens like that for
+    stores: a document is done when its k-th neighbour is nearer than anything outside its block.
+    """
+    ensure_checkpoint_dir(points.sparkSession)
+    placed = _with_canonical(points.select("sensor_doc_id", "sensor_id", "s_lat", "s_lon"), "s_lat", "s_lon").checkpoint()
+    pending, rounds = placed, []
+    for level in range(choose_start_level(points), 0, -1):
+        n = 2**level
+        cx, cy, lon_off, _ = _cell(F.col("_clat"), F.col("_clon"), level)
+        block = F.array_distinct(F.array(*[
+            F.struct(F.pmod(F.col("_cx") + dx, F.lit(n)).alias("_kx"), (F.col("_cy") + dy).alias("_ky")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]))
+        probe = pending.withColumn("_cx", cx).withColumn("_cy", cy).withColumn("_safe", _safe_radius(F.col("_clat"), F.col("_cy"), lon_off, level))
+        probe = probe.select("sensor_doc_id", "sensor_id", "s_lat", "s_lon", "_safe", F.inline(block))
+        cells = placed.select(F.col("sensor_id").alias("neighbour_id"), F.col("s_lat").alias("n_lat"), F.col("s_lon").alias("n_lon"), cx.alias("_kx"), cy.alias("_ky"))
+        far = F.when(F.col("sensor_id") != F.col("neighbour_id"), haversine_km(F.col("s_lat"), F.col("s_lon"), F.col("n_lat"), F.col("n_lon")))
+        # every document meets itself, so one without neighbours in its block stays pending
+        pairs = probe.join(cells, ["_kx", "_ky"]).groupBy("sensor_doc_id", "sensor_id", "neighbour_id").agg(F.min(far).alias("distance_km"), F.first("_safe").alias("_safe"))
+        document = Window.partitionBy("sensor_doc_id")
+        place = F.row_number().over(document.orderBy(F.col("distance_km").isNull(), F.round("distance_km", 8), "neighbour_id"))
+        found = pairs.withColumn("_place", place).where(F.col("_place") <= k)
+        reach = F.max(F.when(F.col("_place") == k, F.col("distance_km"))).over(document)
+        done = (F.col("_safe") == INF) | F.coalesce(reach + ACCEPT_MARGIN_KM < F.col("_safe"), F.lit(False))
+        found = found.withColumn("_done", done).checkpoint()
+        rounds.append(found.where("_done AND distance_km IS NOT NULL").select("sensor_id", "neighbour_id", "distance_km"))
+        pending = placed.join(found.where("NOT _done").select("sensor_doc_id").distinct(), "sensor_doc_id", "left_semi")
+        if pending.isEmpty():
+            break
+    between = reduce(DataFrame.unionByName, rounds).groupBy("sensor_id", "neighbour_id").agg(F.min("distance_km").alias("distance_km"))
+    place = F.row_number().over(Window.partitionBy("sensor_id").orderBy(F.round("distance_km", 8), "neighbour_id"))
+    return between.withColumn("_place", place).where(F.col("_place") <= k).drop("_place")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvia.operators import rain_match
+from pluvia.operators import baskets, forecast, rain_match, rain_onset
 from pluvia.plans.build import SourceBuild, chain_sql
 from pluvia.sources.lake import lake_for
 from pluvia.sources.layers import table_replace
@@ -78,6 +80,25 @@ def store_day_rain_filled(spark: SparkSession, root: str) -> DataFrame:
     return rain_match.fill_store_rain(store_day_lines_rain(spark, root), b.nearest_sensor, b.store_clean, b.sensor_clean, b.daily_rain)
 
 
+def basket_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Products that customers buy together, as rules with support, confidence and lift."""
+    return baskets.basket_rules(SourceBuild(spark, root).src.ticket_lines)
+
+
+def rain_onset_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per channel in the hours around the start of rain, against the same hours a week earlier.
+
+    Rain that starts in the first week of the data has no week before and is left out.
+    """
+    b = SourceBuild(spark, root)
+    return rain_onset.onset_sales(b.sale_lines_sensor, b.reading_clean, since="2024-01-09")
+
+
+def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Every store's daily lines in the last four weeks of 2024, forecast from the days before."""
+    return forecast.forecast_lines(SourceBuild(spark, root).sale_lines, dt.date(2024, 12, 4))
+
+
 def duplicate_ticket_lines(spark: SparkSession, root: str) -> DataFrame:
     """Ticket lines that occur more than once with identical values (NULLs equal)."""
     t = SourceBuild(spark, root).src.ticket_lines
@@ -225,3 +246,38 @@ UNION ALL SELECT 'store_null_region', (SELECT count(*) FROM stores WHERE region_
 UNION ALL SELECT 'reading_unknown_sensor',
        (SELECT count(*) FROM reading_clean WHERE sensor_id NOT IN (SELECT id FROM sensor_sites WHERE id IS NOT NULL))
 """)
+
+BASKET_RULES_SQL = """
+WITH items AS (SELECT DISTINCT invoice_id, product_id AS p FROM ticket_lines WHERE product_id IS NOT NULL),
+total AS (SELECT count(DISTINCT invoice_id) AS n FROM items),
+one AS (SELECT p, count(*) AS n FROM items GROUP BY p),
+two AS (SELECT a.p AS x, b.p AS y, count(*) AS n FROM items a JOIN items b ON a.invoice_id = b.invoice_id AND a.p < b.p GROUP BY 1, 2),
+three AS (
+  SELECT a.p AS x, b.p AS y, c.p AS z, count(*) AS n
+  FROM items a JOIN items b ON a.invoice_id = b.invoice_id AND a.p < b.p JOIN items c ON a.invoice_id = c.invoice_id AND b.p < c.p
+  GROUP BY 1, 2, 3),
+rules AS (
+  SELECT x AS i, CAST(NULL AS BIGINT) AS a, y AS t, n FROM two UNION ALL SELECT y, NULL, x, n FROM two
+  UNION ALL SELECT x, y, z, n FROM three UNION ALL SELECT x, z, y, n FROM three UNION ALL SELECT y, z, x, n FROM three)
+SELECT i AS if_product, a AS and_product, t AS then_product, r.n AS baskets, r.n / total.n AS support,
+       r.n / coalesce(two.n, o.n) AS confidence, r.n / coalesce(two.n, o.n) / (one.n / total.n) AS lift
+FROM rules r CROSS JOIN total JOIN one ON one.p = t JOIN one o ON o.p = i LEFT JOIN two ON two.x = i AND two.y = a
+WHERE 1000 * r.n >= total.n
+"""
+
+RAIN_ONSET_SALES_SQL = chain_sql("""
+, at_once AS (SELECT sensor_id, ts, avg(value) AS rain FROM reading_clean GROUP BY 1, 2),
+onsets AS (
+  SELECT sensor_id, ts FROM at_once QUALIFY rain > 0 AND lag(rain) OVER (PARTITION BY sensor_id ORDER BY ts) <= 0),
+sold AS (SELECT sensor_id, channel_id, sold_at FROM sale_lines_sensor WHERE sensor_id IS NOT NULL AND sold_at IS NOT NULL),
+spans AS (
+  SELECT sensor_id, h, w, ts + to_hours(h) - to_days(CAST(7 * w AS INTEGER)) AS start
+  FROM onsets, (SELECT unnest(range(-3, 6)) AS h), (SELECT unnest([0, 1]) AS w) WHERE ts >= TIMESTAMP '2024-01-09'),
+met AS (
+  SELECT s.channel_id, h, count_if(w = 0) AS lines, count_if(w = 1) AS earlier
+  FROM spans p JOIN sold s ON s.sensor_id = p.sensor_id AND s.sold_at >= start AND s.sold_at < start + to_hours(1) GROUP BY 1, 2)
+SELECT c.channel_id, CAST(c.h AS INTEGER) AS hour_offset, CAST(coalesce(lines, 0) AS BIGINT) AS lines,
+       CAST(coalesce(earlier, 0) AS BIGINT) AS lines_week_before, 100.0 * (lines - earlier) / nullif(earlier, 0) AS change_pct
+FROM (SELECT DISTINCT channel_id, h FROM sold, (SELECT unnest(range(-3, 6)) AS h)) c
+LEFT JOIN met ON met.channel_id IS NOT DISTINCT FROM c.channel_id AND met.h = c.h
+""")

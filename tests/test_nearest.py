@@ -66,3 +66,28 @@ def test_grid_search_equals_brute_force(spark, seed):
     assert ties == want_ties
     assert first == want_first
     assert first[999] == (900, "twin-a")
+
+
+def test_nearest_others_equal_brute_force(spark):
+    from pluvia.operators.nearest import nearest_others
+
+    rng = random.Random(5)
+    spots = [(rng.uniform(-3, 3), rng.uniform(-3, 3)) for _ in range(40)] + [(80.0, 179.9), (80.0, -179.9), (-60.0, 10.0), (1.0, 1.0), (1.0, 1.0)]
+    rows = [(f"d{i}", i % 38, lat, lon) for i, (lat, lon) in enumerate(spots)]
+    found = nearest_others(spark.createDataFrame(rows, "sensor_doc_id string, sensor_id long, s_lat double, s_lon double"), 3).collect()
+
+    def km(a, b):
+        p, q = math.radians(a[2]), math.radians(b[2])
+        h = math.sin((q - p) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin(math.radians(b[3] - a[3]) / 2) ** 2
+        return 2 * 6371 * math.asin(math.sqrt(min(h, 1)))
+
+    expected = set()
+    for i in range(38):
+        near = {}
+        for a in rows:
+            for b in rows:
+                if a[1] == i != b[1]:
+                    near[b[1]] = min(near.get(b[1], 1e9), round(km(a, b), 8))
+        expected |= {(i, j) for _, j in sorted((d, j) for j, d in near.items())[:3]}
+    assert {(r.sensor_id, r.neighbour_id) for r in found} == expected
+    assert len(found) == len(expected)

@@ -36,6 +36,9 @@ CASES = [
     (sales.store_day_lines_rain, sales.STORE_DAY_LINES_RAIN_SQL),
     (sales.sales_rain_at_sale, sales.SALES_RAIN_AT_SALE_SQL),
     (sales.store_day_rain_filled, sales.STORE_DAY_RAIN_FILLED_SQL),
+    (sales.basket_rules, sales.BASKET_RULES_SQL),
+    (sales.rain_onset_sales, sales.RAIN_ONSET_SALES_SQL),
+    (places.sensor_neighbour_check, places.SENSOR_NEIGHBOUR_CHECK_SQL),
     (sales.duplicate_ticket_lines, sales.DUPLICATE_TICKET_LINES_SQL),
     (sales.referential_integrity_report, sales.REFERENTIAL_INTEGRITY_REPORT_SQL),
     (star.dim_product, star.DIM_PRODUCT_SQL),
