@@ -106,3 +106,25 @@ def test_backtest_learns_from_earlier_days_only(spark):
     second = second.orderBy("quarter_start").collect()
     assert second[0] == first[0] and second[1].r2 is None and second[1].mae != first[1].mae
     assert model.backtest_by_quarter(features.limit(0), params).count() == 0
+
+
+def test_forest_adds_up_rows_that_no_split_tells_apart(spark):
+    """Labels follow the store and whether it rains; ten times the days give no more groups, and no row is lost."""
+    def rows(copies):
+        day = F.col("id").cast("int")
+        store, rain = (F.col("id") % 40 + 1).cast("double"), F.when(F.col("id") % 3 == 0, 0.0).otherwise(1.0 + F.col("id") % 7)
+        values = [store, *[F.lit(1.0)] * 3, rain, rain, *[F.lit(1.0)] * 2]
+        return spark.range(840 * copies).select(
+            store.cast("bigint").alias("store_id"), F.date_add(F.lit("2000-01-01"), day).alias("day"), F.lit(1).cast("bigint").alias("channel_id"),
+            F.array(*values).alias("features"), (F.when(store > 20, 10).otherwise(2) + F.when(rain > 0, 0).otherwise(4)).alias("label"),
+        )
+
+    forest_params = model.m.ForestParams(num_trees=5)
+    limits = model.m.range_limits(rows(1), forest_params.max_bins)
+    assert [bool(x) for x in limits] == [True] + [False] * 7  # only stores have more values than ranges
+    few, many = (model.m.sum_alike(rows(n), limits).cache() for n in (1, 10))
+    assert few.count() == many.count() <= 32 * 8
+    assert many.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first() == rows(10).agg(F.count("label").cast("double"), F.sum("label").cast("double")).first()
+    assert many.rdd.getNumPartitions() == model.m.SUMMED_PARTITIONS
+    for forest in (model.m.fit_forest(rows(10), forest_params, single_rows=100), model.m.fit_forest(rows(10), forest_params)):
+        assert model.m.predict(forest, rows(1)).where(F.abs(F.col("predicted") - F.col("label")) > 0.5).count() == 0
