@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from pluvia.operators.slicing import Request
 from pluvia.plans import report
+from pluvia.sources.lake import lake_for
+from pluvia.sources.layers import table_scan
 from tests.conftest import data_dir
 from tests.oracle import assert_matches, canon_rows, duck, duck_rows
 
@@ -36,6 +39,20 @@ def test_report_query_matches_sql(spark, folder, query, sql):
     assert_matches(query(spark, root), sql, root)
 
 
+def test_requests_derive_predictions_and_calendar_from_the_written_fact(spark, tmp_path):
+    """The sales fact is expensive to build, so it is written once and the answers read nothing but Gold and lookups."""
+    before = spark.conf.get("pluvia.lake.dir", None)
+    spark.conf.set("pluvia.lake.dir", str(tmp_path))
+    try:
+        root = data_dir("odd")
+        answers = report.star_requests(spark, root)
+        fact = table_scan(spark, lake_for(spark, root).gold("fact_sales"))
+    finally:
+        spark.conf.unset("pluvia.lake.dir") if before is None else spark.conf.set("pluvia.lake.dir", before)
+    assert fact.count() == answers.where("request_id = 1").agg(F.sum("value")).first()[0]
+    assert not [f for f in answers.inputFiles() if "reading_docs" in f or "ticket_lines" in f]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_cube_matches_sql(spark, folder):
     """Values are compared row by row: many means end in an exact 5, which rounded texts would split."""
