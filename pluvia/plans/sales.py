@@ -99,11 +99,20 @@ def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.forecast_lines(SourceBuild(spark, root).sale_lines, dt.date(2024, 12, 4))
 
 
+def repeated_rows(rows: DataFrame, task_rows: int = 1_000_000) -> DataFrame:
+    """Rows that occur more than once with identical values (NULLs equal), with their number of ``copies``.
+
+    Nearly all rows differ, so counting them holds nearly all of a task's input in memory.
+    Rows are therefore dealt out by value first, to tasks of about ``task_rows`` rows; a
+    compressed input file can hold many times that.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // task_rows))
+    return rows.repartition(tasks, *rows.columns).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")).where("copies >= 2")
+
+
 def duplicate_ticket_lines(spark: SparkSession, root: str) -> DataFrame:
     """Ticket lines that occur more than once with identical values (NULLs equal)."""
-    t = SourceBuild(spark, root).src.ticket_lines
-    cols = ["invoice_id", "product_id", "channel_id", "sold_at"]
-    return t.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where("copies >= 2")
+    return repeated_rows(SourceBuild(spark, root).src.ticket_lines.select("invoice_id", "product_id", "channel_id", "sold_at"))
 
 
 def _flag(keys: DataFrame, key: str, flag: str) -> DataFrame:
