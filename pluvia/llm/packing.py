@@ -10,6 +10,7 @@ monotone queue gives in constant time.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +31,10 @@ END = 1
 SENTENCE_CUT, OTHER_CUT = 16, 128
 #: A sentence may also be cut at every multiple of this many tokens.
 STRIDE = 256
-#: Tokens that are laid out at a time, and words whose ids are remembered.
+#: Tokens that are laid out at a time, documents tokenized at a time, and words whose ids are remembered.
 SPAN_TOKENS = 2_000_000
-CACHED_WORDS = 800_000
+BATCH_ROWS = 250
+CACHED_WORDS = 500_000
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -45,18 +48,27 @@ class WordTokenizer:
 
     #: A private-use character that divides the words of one tokenizer call.
     MARK = "\ue000"
+    #: Latin letters and the marks behind them: two runs that no rule of such tokenizers changes or splits any further.
+    PLAIN = re.compile("([a-zß-öø-ÿ]*)([!-&(-/:-@[-`{-~]*)")
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         self.path, self.tokenizer = path, Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[bytes, bytes] = {}
-        self.mark = self._encode(self.MARK)
-        names = {i: t.removesuffix("</w>") for t, i in self.tokenizer.get_vocab().items()}
-        self.sentence_end = np.array([names.get(i, "")[-1:] in (".", "!", "?") for i in range(max(names) + 1)])
+        #: The same model without the rules for letter case, Unicode forms and word borders, which take most of the time.
+        self.merges = Tokenizer(self.tokenizer.model)
+        by_bytes = self.tokenizer.pre_tokenizer.pre_tokenize_str("é")[0][0] != "é"
+        self.merges.pre_tokenizer = Sequence([WhitespaceSplit(), *[ByteLevel(add_prefix_space=False, use_regex=False)] * by_bytes])
+        self.added = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[str, bytes] = {}
+        self.mark = self._encode(self.tokenizer, self.MARK)
+        names = {i: t for t, i in self.tokenizer.get_vocab().items()}
+        names = [names.get(i, "") for i in range(max(names) + 1)]
+        self.word_end = np.array([t.endswith("</w>") for t in names])
+        self.sentence_end = np.array([t.removesuffix("</w>")[-1:] in (".", "!", "?") for t in names])
 
     @cached_property
     def whole(self):
@@ -65,50 +77,62 @@ class WordTokenizer:
 
         return Tokenizer.from_file(self.path)
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint16)
-
-    def ids(self, text: str) -> np.ndarray:
-        """The ids of ``text`` without special tokens."""
-        data = text.encode().lower()
-        if any(token in data for token in self.added):
-            return np.array(self.whole.encode(text, add_special_tokens=False).ids, np.uint16)
-        words = data.split()
-        known = self.known
-        try:
-            return np.frombuffer(b"".join([known[w] for w in words]), np.uint16)
-        except KeyError:
-            self._learn({w for w in words if w not in known})
-            return np.frombuffer(b"".join([known[w] for w in words]), np.uint16)
-
-    def learn_from(self, texts: list[str]) -> None:
-        """Tokenize the new words of several texts at once.
+    @staticmethod
+    def _encode(tokenizer, text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint16)
+
+    def ids(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text without special tokens; each different word is looked up once.
 
         When too many words are remembered, only those of these texts stay, the frequent ones among them.
         """
-        words = {w for t in texts for w in t.encode().lower().split()}
+        lower = pc.ascii_lower(texts)
+        split = pc.ascii_split_whitespace(lower)
+        coded = split.values.dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_WORDS:
-            self.known = {w: self.known[w] for w in words & self.known.keys()}
-        self._learn(words - self.known.keys())
-
-    def _learn(self, words: set[bytes]) -> None:
-        # a full stop or comma behind an ASCII letter is a token of its own
-        stems = {w: w[:-1] for w in words if w[-1:] in b".," and w[-2:-1].isalpha()}
-        new = [w for w in {stems.get(w, w) for w in words} | {b".", b","} if w not in self.known]
-        mark = self.MARK.encode()
-        plain = [w for w in new if mark not in w]
+            self.known = {w: self.known[w] for w in words if w in self.known}
+        self._learn([w for w in words if w not in self.known])
+        found = [self.known[w] for w in words]
+        # the ids of the different words lie in one buffer, from which those of every word are copied
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 2
+        word = coded.indices.to_numpy()
+        lengths = sizes[word]
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        places = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], lengths)
+        ids = np.frombuffer(b"".join(found), np.uint16)[places]
+        result = np.split(ids, ends[split.offsets.to_numpy()[1:-1]])
+        spelled = np.any([pc.match_substring(lower, token).to_numpy(zero_copy_only=False) for token in self.added], axis=0)
+        for i in np.flatnonzero(spelled).tolist():
+            result[i] = np.array(self.whole.encode(texts[i].as_py(), add_special_tokens=False).ids, np.uint16)
+        return result
+
+    def _learn(self, words: list[str]) -> None:
+        others = words
+        if self.word_end.any():
+            runs = {w: plain.groups() for w in words if (plain := self.PLAIN.fullmatch(w.lower()))}
+            found = {"": b""}
+            if pieces := list({run for pair in runs.values() for run in pair if run}):
+                ids = self._encode(self.merges, " ".join(pieces))
+                data, stops = ids.tobytes(), (2 * np.flatnonzero(self.word_end[ids]) + 2).tolist()
+                found |= {run: data[start:stop] for run, start, stop in zip(pieces, [0, *stops], stops)}
+            self.known.update((word, found[letters] + found[marks]) for word, (letters, marks) in runs.items())
+            others = [w for w in words if w not in runs]
+        self.known.update(self._ids_of_each(others))
+
+    def _ids_of_each(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Every word with its ids, from one call for all words that do not hold the mark themselves."""
+        plain = [w for w in words if self.MARK not in w]
         if plain:
-            ids = self._encode(f" {self.MARK} ".join(w.decode() for w in [*plain, b""]))
+            ids = self._encode(self.tokenizer, f" {self.MARK} ".join([*plain, ""]))
             ends = np.flatnonzero(np.all([ids[k:len(ids) - len(self.mark) + 1 + k] == m for k, m in enumerate(self.mark)], axis=0))
             data, start = ids.tobytes(), 0
             for word, end in zip(plain, ends.tolist(), strict=True):
-                self.known[word] = data[2 * start:2 * end]
+                yield word, data[2 * start:2 * end]
                 start = end + len(self.mark)
-        for word in new:
-            if mark in word:
-                self.known[word] = self._encode(word.decode()).tobytes()
-        for word, stem in stems.items():
-            self.known[word] = self.known[stem] + self.known[word[-1:]]
+        for word in words:
+            if self.MARK in word:
+                yield word, self._encode(self.tokenizer, word).tobytes()
 
 
 def cut_places(ids: np.ndarray, doc_ends: np.ndarray, sentence_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -204,13 +228,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
 
         for batch in batches:
             id_type = batch.schema.field(0).type
-            for at in range(0, len(batch), 200):
-                part = batch.slice(at, 200)
-                texts = part.column(1).to_pylist()
-                words.learn_from(texts)
-                for name, text in zip(part.column(0).to_pylist(), texts):
+            for at in range(0, len(batch), BATCH_ROWS):
+                part = batch.slice(at, BATCH_ROWS)
+                for name, ids in zip(part.column(0).to_pylist(), words.ids(part.column(1))):
                     names.append(name)
-                    held.append(np.append(words.ids(text), np.uint16(END)))
+                    held.append(np.append(ids, np.uint16(END)))
                     tokens += len(held[-1])
                 if tokens >= SPAN_TOKENS:
                     yield flush()
