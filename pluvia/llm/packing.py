@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvia.llm.tables import kept_for_stage, map_batches, read_table
+from pluvia.llm.tables import kept_for_stage, map_batches, read_table, return_memory
 
 LENGTH = 2048
 END = 1
@@ -31,10 +31,12 @@ END = 1
 SENTENCE_CUT, OTHER_CUT = 16, 128
 #: A sentence may also be cut at every multiple of this many tokens.
 STRIDE = 256
-#: Tokens that are laid out at a time, documents tokenized at a time, and words whose ids are remembered.
+#: Tokens that are laid out at a time, documents tokenized at a time, and new words per tokenizer call.
 SPAN_TOKENS = 2_000_000
 BATCH_ROWS = 250
-CACHED_WORDS = 500_000
+CALL_WORDS = 10_000
+#: Words whose ids are remembered: this many that were met once, and as many that were met again.
+CACHED_WORDS = 150_000
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -63,7 +65,8 @@ class WordTokenizer:
         by_bytes = self.tokenizer.pre_tokenizer.pre_tokenize_str("é")[0][0] != "é"
         self.merges.pre_tokenizer = Sequence([WhitespaceSplit(), *[ByteLevel(add_prefix_space=False, use_regex=False)] * by_bytes])
         self.added = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self.once: dict[str, bytes] = {}
+        self.again: dict[str, bytes] = {}
         self.mark = self._encode(self.tokenizer, self.MARK)
         names = {i: t for t, i in self.tokenizer.get_vocab().items()}
         names = [names.get(i, "") for i in range(max(names) + 1)]
@@ -82,18 +85,12 @@ class WordTokenizer:
         return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint16)
 
     def ids(self, texts: pa.Array) -> list[np.ndarray]:
-        """The ids of each text without special tokens; each different word is looked up once.
-
-        When too many words are remembered, only those of these texts stay, the frequent ones among them.
-        """
+        """The ids of each text without special tokens; each different word is looked up once."""
         lower = pc.ascii_lower(texts)
         split = pc.ascii_split_whitespace(lower)
         coded = split.values.dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > CACHED_WORDS:
-            self.known = {w: self.known[w] for w in words if w in self.known}
-        self._learn([w for w in words if w not in self.known])
-        found = [self.known[w] for w in words]
+        found = self._ids_of_words(words)
         # the ids of the different words lie in one buffer, from which those of every word are copied
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 2
         word = coded.indices.to_numpy()
@@ -107,8 +104,31 @@ class WordTokenizer:
             result[i] = np.array(self.whole.encode(texts[i].as_py(), add_special_tokens=False).ids, np.uint16)
         return result
 
-    def _learn(self, words: list[str]) -> None:
-        others = words
+    def _ids_of_words(self, words: list[str]) -> list[bytes]:
+        """The ids of different words, remembered or new.
+
+        Most words never come back.  When too many are remembered, those met only once go first.
+        """
+        if len(self.once) > CACHED_WORDS:
+            self.once = {}
+        if len(self.again) > CACHED_WORDS:
+            self.once, self.again = self.again, {}
+        found, new = list(map(self.again.get, words)), []
+        for i in [i for i, ids in enumerate(found) if ids is None]:
+            if words[i] in self.once:
+                found[i] = self.again[words[i]] = self.once.pop(words[i])
+            else:
+                new.append(i)
+        for at in range(0, len(new), CALL_WORDS):
+            part = new[at:at + CALL_WORDS]
+            learned = self._learn([words[i] for i in part])
+            self.once.update(learned)
+            for i in part:
+                found[i] = learned[words[i]]
+        return found
+
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        learned, others = {}, words
         if self.word_end.any():
             runs = {w: plain.groups() for w in words if (plain := self.PLAIN.fullmatch(w.lower()))}
             found = {"": b""}
@@ -116,9 +136,10 @@ class WordTokenizer:
                 ids = self._encode(self.merges, " ".join(pieces))
                 data, stops = ids.tobytes(), (2 * np.flatnonzero(self.word_end[ids]) + 2).tolist()
                 found |= {run: data[start:stop] for run, start, stop in zip(pieces, [0, *stops], stops)}
-            self.known.update((word, found[letters] + found[marks]) for word, (letters, marks) in runs.items())
+            learned = {word: found[letters] + found[marks] for word, (letters, marks) in runs.items()}
             others = [w for w in words if w not in runs]
-        self.known.update(self._ids_of_each(others))
+        learned.update(self._ids_of_each(others))
+        return learned
 
     def _ids_of_each(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         """Every word with its ids, from one call for all words that do not hold the mark themselves."""
@@ -137,7 +158,7 @@ class WordTokenizer:
 
 def cut_places(ids: np.ndarray, doc_ends: np.ndarray, sentence_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions where a sequence may end, ascending from 0, and the penalty of each."""
-    cost = np.full(len(ids) + 1, -1, np.int32)
+    cost = np.full(len(ids) + 1, -1, np.int16)
     cost[1:][sentence_end[ids]] = SENTENCE_CUT
     cost[doc_ends] = 0
     cost[0] = 0
@@ -196,10 +217,9 @@ def _pieces(docs: list[np.ndarray], sentence_end: np.ndarray, first: int) -> tup
     starts = np.concatenate(([0], stops[:-1]))
     doc, sequence = np.searchsorted(ends, starts, "right"), np.searchsorted(cuts, starts, "right")
     doc_start, sequence_start = np.concatenate(([0], ends))[doc], np.concatenate(([0], cuts))[sequence]
-    wide = ids.astype("<u4")
     return {
         "doc": doc, "start": starts - doc_start, "length": stops - starts,
-        "ids_crc32": [zlib.crc32(wide[a:b]) for a, b in zip(starts.tolist(), stops.tolist())],
+        "ids_crc32": [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(starts.tolist(), stops.tolist())],
         "doc_tokens": (ends - np.concatenate(([0], ends[:-1])))[doc],
         "sequence_id": first + sequence, "offset": starts - sequence_start,
     }, len(cuts)
@@ -236,6 +256,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                     tokens += len(held[-1])
                 if tokens >= SPAN_TOKENS:
                     yield flush()
+                    return_memory()
         if held:
             yield flush()
 
