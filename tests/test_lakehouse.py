@@ -26,7 +26,7 @@ EXPECTED = {
 def sources(tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("sources"))
     for name in SOURCE_TABLES:
-        shutil.copy(source_path(data_dir("sf0.001"), name), folder)
+        shutil.copyfile(source_path(data_dir("sf0.001"), name), os.path.join(folder, f"{name}.parquet"))
     return folder
 
 
